@@ -67,11 +67,10 @@ def group_ranks(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
     indexed = order_index(df, list(group_cols) + list(order_cols), index_col="_pos", name=name)
     if group_cols:
         stats = indexed.groupBy(*group_cols).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_group_rows"))
-        joined = indexed.join(stats, [indexed[g].eqNullSafe(stats[g]) for g in group_cols])
-        joined = joined.select(*[indexed[c] for c in indexed.columns], stats["_start"], stats["_group_rows"])
+        joined = join_null_safe(indexed, stats, group_cols)
     else:
-        stats = indexed.agg(F.count(F.lit(1)).alias("_group_rows"))
-        joined = indexed.crossJoin(F.broadcast(stats)).withColumn("_start", F.lit(0).cast("bigint"))
+        total = indexed.count()
+        joined = indexed.withColumn("_group_rows", F.lit(total).cast("bigint")).withColumn("_start", F.lit(0).cast("bigint"))
     return joined.withColumn(rank_col, F.col("_pos") - F.col("_start")).drop("_pos", "_start")
 
 
@@ -170,3 +169,17 @@ def equal_count_band(rank0: Column, n: Column, q: Column) -> Column:
 
 def log2_ceil(x: int) -> int:
     return int(math.ceil(math.log2(max(1, x))))
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where null matches null; keys appear once.
+
+    The right side's keys are renamed first, so two frames derived from the
+    same table join without ambiguity.
+    """
+    renamed = right
+    for i, k in enumerate(keys):
+        renamed = renamed.withColumnRenamed(k, f"_jk{i}")
+    cond = [left[k].eqNullSafe(renamed[f"_jk{i}"]) for i, k in enumerate(keys)]
+    out = left.join(renamed, cond, how)
+    return out.drop(*[f"_jk{i}" for i in range(len(keys))])
