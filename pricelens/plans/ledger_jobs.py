@@ -165,3 +165,21 @@ def upper_tail_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     prep = prepare_sales(spark, base_dir)
     scored = with_appraisal_values(prep, spark).where(F.col("fair_value_hat").isNotNull())
     return tail(scored, "price", "fair_value_hat", ["split"])
+
+
+def ledger_reload(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the pricing ledger as a table, then read it back by its declared schema."""
+    import uuid
+    from pricelens.runtime import checkpoint_dir
+    from pricelens.sources.sinks import read_ledger, write_table
+    path = f"{checkpoint_dir(spark).rstrip('/')}/pricelens-ledgers/{uuid.uuid4().hex}"
+    write_table(pricing_ledger(spark, base_dir), path)
+    return read_ledger(spark, path).select("sale_key", "anomaly_flag", "anomaly_score", "fair_value_hat", "observed_price")
+
+
+def calibration_summary_record(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
+    """Write the calibration summary as a nested JSON record and read it back."""
+    from pricelens.sources.sinks import read_summary, write_summary
+    summary = calibration_summary(spark, base_dir)
+    write_summary(summary, path)
+    return read_summary(spark, path, summary.schema)

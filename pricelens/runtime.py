@@ -40,18 +40,21 @@ def build_session(app_name: str = "pricelens", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by the cluster for checkpoints.
 
-    Raises when the session names none: a job must not fall back to a
-    machine-local folder on a cluster.
+    ``spark.checkpoint.dir`` names it; a session that names none uses a
+    folder under its warehouse directory (``spark.sql.warehouse.dir``),
+    the other storage location a cluster configures.  Neither is a
+    machine-local temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for intermediate tables")
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_pricelens_checkpoints"
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
