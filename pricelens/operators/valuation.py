@@ -25,6 +25,10 @@ from pricelens.operators.metrics import regression_metrics, upper_tail_metrics
 from pricelens.operators.preprocessing import Design, fit_design
 
 MAX_CANDIDATES = 1000
+# Rows per partition of a model's fitting set.  Tree learners run a few
+# jobs per tree level, so a small fitting set gains nothing from many
+# partitions; independent fits then run side by side instead.
+ROWS_PER_FIT_PARTITION = 200_000
 
 
 def to_model_scale(price, strategy: str):
@@ -73,7 +77,7 @@ def boosted_estimator(c: dict, seed: int = SEED, features_col: str = "features",
               maxIter=int(c["n_trees"]), stepSize=float(c["learning_rate"]), maxDepth=int(c["max_depth"]),
               minInstancesPerNode=max(1, int(math.ceil(float(c["min_child_weight"])))),
               subsamplingRate=float(c["row_share"]), featureSubsetStrategy=repr(float(c["column_share"])),
-              seed=seed, maxBins=32, cacheNodeIds=True, checkpointInterval=-1)
+              seed=seed, maxBins=32, cacheNodeIds=False, checkpointInterval=10)
     if weight_col:
         kw["weightCol"] = weight_col
     return GBTRegressor(**kw)
@@ -122,6 +126,8 @@ def fit_valuation(train: DataFrame, feature_columns: list[str], family: str, par
         fitting = fitting.withColumn("_w", tail_weight(price_col, cut, hpw))
         weight = "_w"
     fitting = fitting.select(design.output_col, "_y", *([weight] if weight else []))
+    n_rows = train.count()
+    fitting = fitting.repartition(max(1, math.ceil(n_rows / ROWS_PER_FIT_PARTITION)))
     if family == "boosted":
         est = boosted_estimator(params, seed, design.output_col, "_y", weight)
     elif family == "forest":
@@ -152,9 +158,37 @@ def candidate_metrics(scored: DataFrame, price_col: str = "price", pred_col: str
     return m.join(t, "candidate_id")
 
 
-def fit_many(jobs: list, parallelism: int = 4) -> list:
+def fit_many(jobs: list, parallelism: int = 8) -> list:
     """Submit independent fits together; each is still a distributed job."""
     if parallelism <= 1 or len(jobs) <= 1:
         return [j() for j in jobs]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         return list(pool.map(lambda j: j(), jobs))
+
+
+def fold_sets(table: DataFrame, sizes: dict) -> list[tuple[DataFrame, DataFrame]]:
+    """(training rows, scored rows) per expanding fold, then the test period
+    trained on every train and validation sale."""
+    sets = []
+    for i in range(sizes["s"]):
+        start = sizes["warmup"] + i * sizes["t"]
+        end = start + sizes["t"]
+        sets.append((table.where(F.col("seq") < start), table.where((F.col("seq") >= start) & (F.col("seq") < end))))
+    sets.append((table.where(F.col("split").isin("train", "validation")), table.where(F.col("split") == "test")))
+    return sets
+
+
+def out_of_fold_values(table: DataFrame, sizes: dict, feature_columns: list[str], family: str, params: dict,
+                       parallelism: int = 8, max_categories: int | None = None, seed: int = SEED) -> tuple[DataFrame, list]:
+    """fair_value_hat for every scored row (null in the warm-up) and the fits;
+    the last fit is the model trained on all train and validation sales."""
+    sets = fold_sets(table, sizes)
+    fits = fit_many([lambda tr=tr: fit_valuation(tr, feature_columns, family, params, seed=seed,
+                                                 max_categories=max_categories) for tr, _ in sets], parallelism)
+    preds = [f.predict(score).select("sale_key", F.col("predicted_price").alias("fair_value_hat"))
+             for f, (_, score) in zip(fits, sets)]
+    values = preds[0]
+    for p in preds[1:]:
+        values = values.unionByName(p)
+    out = table.select("sale_key", "seq", "split", "fold").join(values, "sale_key", "left")
+    return out, fits

@@ -25,7 +25,7 @@ from pricelens.sources.tables import read_table
 # text feature; the rest set no indicator.  Location is still carried in
 # full by lat, long and the distances.
 TREE_MAX_CATEGORIES = 64
-FIT_PARALLELISM = 6
+FIT_PARALLELISM = 8
 
 
 def model_features(prep: PreparedSales) -> list[str]:
@@ -99,18 +99,8 @@ def _fair_values(spark: SparkSession, base_dir: str) -> dict:
         return prep.extras["fair"]
     s = _search(spark, base_dir)
     winner, feats = s["winner"], s["features"]
-    sizes = prep.sizes
-    table = prep.table
-    jobs = []
-    for i in range(sizes["s"]):
-        start = sizes["warmup"] + i * sizes["t"]
-        end = start + sizes["t"]
-        jobs.append((table.where(F.col("seq") < start), table.where((F.col("seq") >= start) & (F.col("seq") < end))))
-    jobs.append((table.where(F.col("split").isin("train", "validation")), table.where(F.col("split") == "test")))
-    fits = V.fit_many([lambda tr=tr: _fit(tr, feats, "boosted", winner) for tr, _ in jobs], FIT_PARALLELISM)
-    preds = [f.predict(score).select("sale_key", F.col("predicted_price").alias("fair_value_hat")) for f, (_, score) in zip(fits, jobs)]
-    values = reduce(DataFrame.unionByName, preds)
-    out = table.select("sale_key", "seq", "split", "fold").join(values, "sale_key", "left")
+    out, fits = V.out_of_fold_values(prep.table, prep.sizes, feats, "boosted", winner, FIT_PARALLELISM,
+                                     max_categories=TREE_MAX_CATEGORIES)
     out = materialize(out, "fair_values")
     result = {"values": out, "final": fits[-1], "winner": winner, "features": feats}
     prep.extras["fair"] = result
