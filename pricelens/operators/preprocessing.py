@@ -100,7 +100,7 @@ class Design:
         if self.categorical:
             stages.append(OneHotEncoder(inputCols=[f"_i_{c}" for c in self.categorical],
                                         outputCols=[f"_o_{c}" for c in self.categorical], dropLast=True,
-                                        handleInvalid="keep"))
+                                        handleInvalid="error"))
         stages.append(VectorAssembler(inputCols=[f"_n_{c}" for c in self.numeric] + [f"_o_{c}" for c in self.categorical],
                                       outputCol=self.output_col, handleInvalid="keep"))
         return stages
@@ -108,7 +108,7 @@ class Design:
     def transform(self, df: DataFrame) -> DataFrame:
         from pyspark.ml import Pipeline
         prepared = self.prepare(df)
-        model = Pipeline(stages=self.stages()).fit(prepared.limit(0)) if self.categorical else Pipeline(stages=self.stages()).fit(prepared.limit(0))
+        model = Pipeline(stages=self.stages()).fit(prepared.limit(0))
         out = model.transform(prepared)
         return out.drop(*[c for c in out.columns if c.startswith(("_n_", "_c_", "_i_", "_o_"))])
 

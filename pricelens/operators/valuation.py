@@ -91,8 +91,11 @@ def forest_estimator(n_trees: int = 300, min_leaf: int = 2, max_depth: int = 10,
 
 
 def linear_estimator(features_col: str = "features", label_col: str = "_y", weight_col: str | None = None):
+    # Full one-hot blocks are collinear with the intercept, so the normal
+    # equations are singular; quasi-Newton run to convergence reaches a
+    # least-squares solution (fitted values are unique even if coefficients are not).
     kw = dict(featuresCol=features_col, labelCol=label_col, predictionCol="_pred", fitIntercept=True,
-              regParam=0.0, standardization=False, solver="auto")
+              regParam=0.0, standardization=False, solver="normal", maxIter=5000, tol=1e-14)
     if weight_col:
         kw["weightCol"] = weight_col
     return LinearRegression(**kw)
@@ -134,7 +137,12 @@ def fit_valuation(train: DataFrame, feature_columns: list[str], family: str, par
         est = forest_estimator(int(params.get("n_trees", 300)), int(params.get("min_leaf", 2)),
                                int(params.get("max_depth", 10)), seed, design.output_col, "_y")
     elif family == "linear":
-        est = linear_estimator(design.output_col, "_y", weight)
+        if weight:
+            est = linear_estimator(design.output_col, "_y", weight)
+        else:
+            from pricelens.operators.least_squares import fit_least_squares
+            model = fit_least_squares(fitting, design.output_col, "_y")
+            return FittedValuation(family=family, design=design, model=model, strategy=strategy, params=params)
     else:
         raise ValueError(f"unknown model family {family!r}")
     fitting = fitting.persist()

@@ -18,9 +18,13 @@ _MODEL_TYPES = {"boosted": GBTRegressionModel, "forest": RandomForestRegressionM
 
 
 def save_valuation(fitted: FittedValuation, path: str) -> None:
-    fitted.model.write().overwrite().save(f"{path}/regressor")
+    from pricelens.operators.least_squares import LeastSquaresModel
+    exact = isinstance(fitted.model, LeastSquaresModel)
+    if not exact:
+        fitted.model.write().overwrite().save(f"{path}/regressor")
     d = fitted.design
     meta = {"family": fitted.family, "strategy": fitted.strategy, "params": fitted.params,
+            "least_squares": fitted.model.to_dict() if exact else None,
             "design": {"numeric": d.numeric, "categorical": d.categorical, "medians": d.medians, "modes": d.modes,
                        "categories": d.categories, "scaling": {k: list(v) for k, v in d.scaling.items()},
                        "output_col": d.output_col}}
@@ -31,7 +35,11 @@ def save_valuation(fitted: FittedValuation, path: str) -> None:
 def load_valuation(path: str) -> FittedValuation:
     spark = SparkSession.getActiveSession()
     meta = json.loads(spark.read.text(f"{path}/settings").first()[0])
-    model = _MODEL_TYPES[meta["family"]].load(f"{path}/regressor")
+    if meta.get("least_squares"):
+        from pricelens.operators.least_squares import LeastSquaresModel
+        model = LeastSquaresModel.from_dict(meta["least_squares"])
+    else:
+        model = _MODEL_TYPES[meta["family"]].load(f"{path}/regressor")
     d = meta["design"]
     design = Design(numeric=d["numeric"], categorical=d["categorical"], medians=d["medians"], modes=d["modes"],
                     categories=d["categories"], scaling={k: tuple(v) for k, v in d["scaling"].items()},

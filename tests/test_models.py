@@ -38,11 +38,19 @@ def test_fold_values_ignore_later_prices(spark, prepared):
     assert warm.where(F.col("fair_value_hat").isNotNull()).count() == 0
 
 
-def test_linear_model_beats_the_mean(spark, prepared):
+def test_linear_model_is_least_squares(spark, prepared):
+    from pyspark.ml.functions import vector_to_array
     feats = features.predictive_features()
-    fit = valuation.fit_valuation(prepared.split_rows("train"), feats, "linear", {})
-    m = regression_metrics(fit.predict(prepared.split_rows("validation")), "price", "predicted_price").first()
-    assert m["r2"] > 0.3
+    train = prepared.split_rows("train")
+    fit = valuation.fit_valuation(train, feats, "linear", {})
+    rows = fit.design.transform(train).select("sale_key", "price", vector_to_array("features").alias("x")).toPandas()
+    X = np.column_stack([np.ones(len(rows)), np.vstack(rows["x"].to_numpy())])
+    beta, *_ = np.linalg.lstsq(X, rows["price"].to_numpy(), rcond=None)
+    exact = dict(zip(rows["sale_key"], X @ beta))
+    got = {r["sale_key"]: r["predicted_price"] for r in fit.predict(train).select("sale_key", "predicted_price").collect()}
+    scale = float(rows["price"].abs().mean())
+    worst = max(abs(got[k] - v) for k, v in exact.items())
+    assert worst <= 1e-3 * scale
 
 
 def test_contributions_add_up_and_store_round_trips(spark, prepared, tmp_path):
@@ -73,8 +81,11 @@ def test_silhouette_is_exact_on_small_sets(spark):
     rng = np.random.default_rng(7)
     pts = np.vstack([rng.normal(0, 1, (40, 3)), rng.normal(4, 1, (30, 3)), rng.normal((0, 5, 0), 1, (20, 3))])
     lab = [0] * 40 + [1] * 30 + [2] * 20
-    df = spark.createDataFrame([(i, lab[i], Vectors.dense(p.tolist())) for i, p in enumerate(pts)],
-                               "sale_key long, cluster_id int, seg_features vector")
+    from pyspark.ml.linalg import VectorUDT
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("sale_key", T.LongType()), T.StructField("cluster_id", T.IntegerType()),
+                           T.StructField("seg_features", VectorUDT())])
+    df = spark.createDataFrame([(i, lab[i], Vectors.dense(p.tolist())) for i, p in enumerate(pts)], schema)
     d = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1))
     lab = np.array(lab)
     s = []
