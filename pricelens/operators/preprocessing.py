@@ -105,6 +105,16 @@ class Design:
                                       outputCol=self.output_col, handleInvalid="keep"))
         return stages
 
+    def indexed(self, df: DataFrame) -> DataFrame:
+        """The prepared numerics (``_n_``) and category indices (``_i_``; an
+        unseen value gets the index one past the kept categories)."""
+        from pyspark.ml import Pipeline
+        prepared = self.prepare(df)
+        stages = [s for s in self.stages() if isinstance(s, StringIndexerModel)]
+        if not stages:
+            return prepared
+        return Pipeline(stages=stages).fit(prepared.limit(0)).transform(prepared)
+
     def transform(self, df: DataFrame) -> DataFrame:
         from pyspark.ml import Pipeline
         prepared = self.prepare(df)

@@ -111,6 +111,12 @@ class FittedValuation:
     params: dict
 
     def predict(self, df: DataFrame, out_col: str = "predicted_price") -> DataFrame:
+        from pricelens.operators.least_squares import LeastSquaresModel
+        if isinstance(self.model, LeastSquaresModel):
+            parts = self.design.indexed(df)
+            scored = parts.withColumn("_pred", self.model.prediction(self.design))
+            scored = scored.drop(*[c for c in scored.columns if c.startswith(("_n_", "_c_", "_i_"))])
+            return scored.withColumn(out_col, to_price_scale(F.col("_pred"), self.strategy)).drop("_pred")
         scored = self.model.transform(self.design.transform(df))
         return scored.withColumn(out_col, to_price_scale(F.col("_pred"), self.strategy)).drop("_pred", self.design.output_col)
 
@@ -128,6 +134,12 @@ def fit_valuation(train: DataFrame, feature_columns: list[str], family: str, par
         cut = tail_cut(train, price_col)
         fitting = fitting.withColumn("_w", tail_weight(price_col, cut, hpw))
         weight = "_w"
+    if family == "linear" and not weight:
+        # Unweighted least squares is solved exactly from aggregates of the design's parts.
+        from pricelens.operators.least_squares import fit_least_squares
+        indexed = design.indexed(train).withColumn("_y", to_model_scale(F.col(price_col), strategy))
+        model = fit_least_squares(indexed, design, "_y")
+        return FittedValuation(family=family, design=design, model=model, strategy=strategy, params=params)
     fitting = fitting.select(design.output_col, "_y", *([weight] if weight else []))
     n_rows = train.count()
     fitting = fitting.repartition(max(1, math.ceil(n_rows / ROWS_PER_FIT_PARTITION)))
@@ -137,12 +149,7 @@ def fit_valuation(train: DataFrame, feature_columns: list[str], family: str, par
         est = forest_estimator(int(params.get("n_trees", 300)), int(params.get("min_leaf", 2)),
                                int(params.get("max_depth", 10)), seed, design.output_col, "_y")
     elif family == "linear":
-        if weight:
-            est = linear_estimator(design.output_col, "_y", weight)
-        else:
-            from pricelens.operators.least_squares import fit_least_squares
-            model = fit_least_squares(fitting, design.output_col, "_y")
-            return FittedValuation(family=family, design=design, model=model, strategy=strategy, params=params)
+        est = linear_estimator(design.output_col, "_y", weight)
     else:
         raise ValueError(f"unknown model family {family!r}")
     fitting = fitting.persist()
