@@ -2,12 +2,38 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KEY = ["property_id", "tax_year"]
 
 
+# The ordering (appraised_on, appraisal_id) packed into one decimal(38,0):
+# days since the epoch times 2^64 plus the id shifted to be non-negative.
+# A fixed-width value keeps both aggregations hash-based; a struct maximum
+# would force a sort of every row before the map-side combine.
+_ID_SPAN = 2 ** 64
+_ID_SHIFT = 2 ** 63
+
+
+def _dec(n: int):
+    return F.lit(Decimal(n)).cast("decimal(38,0)")
+
+
+def _order_key(date_col: str, id_col: str):
+    days = F.unix_date(F.col(date_col)).cast("decimal(38,0)")
+    return (days * _dec(_ID_SPAN) + (F.col(id_col).cast("decimal(38,0)") + _dec(_ID_SHIFT))).cast("decimal(38,0)")
+
+
+def _key_parts(key):
+    rest = F.pmod(key, _dec(_ID_SPAN))
+    appraisal_id = (rest - _dec(_ID_SHIFT)).cast("bigint")
+    days = ((key - rest) / _dec(_ID_SPAN)).cast("int")
+    return F.date_from_unix_date(days), appraisal_id
+
+
 def latest_appraisals(appraisals: DataFrame) -> DataFrame:
     """One row per (property_id, tax_year): the latest appraisal (ties to the
     larger appraisal_id), with row and distinct-version counts.
@@ -16,15 +42,16 @@ def latest_appraisals(appraisals: DataFrame) -> DataFrame:
     with very many revisions never lands whole in one task: the first groups
     by value pair, the second by key.
     """
-    latest = F.struct("appraised_on", "appraisal_id", "land_value", "improvement_value")
-    by_version = appraisals.groupBy(*KEY, "land_value", "improvement_value").agg(
-        F.max(latest).alias("_latest"), F.count(F.lit(1)).alias("_rows"))
+    by_version = appraisals.withColumn("_ord", _order_key("appraised_on", "appraisal_id")).groupBy(
+        *KEY, "land_value", "improvement_value").agg(F.max("_ord").alias("_ord"), F.count(F.lit(1)).alias("_rows"))
     per_key = by_version.groupBy(*KEY).agg(
-        F.max("_latest").alias("_cur"), F.sum("_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
+        F.max("_ord").alias("_ord"), F.max_by("land_value", "_ord").alias("land_value"),
+        F.max_by("improvement_value", "_ord").alias("improvement_value"),
+        F.sum("_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
+    appraised_on, appraisal_id = _key_parts(F.col("_ord"))
     return per_key.select(
-        *KEY, F.col("_cur.appraisal_id").alias("appraisal_id"), F.col("_cur.land_value").alias("land_value"),
-        F.col("_cur.improvement_value").alias("improvement_value"), F.col("_cur.appraised_on").alias("appraised_on"),
-        (F.col("_cur.land_value") + F.col("_cur.improvement_value")).alias("total_value"),
+        *KEY, appraisal_id.alias("appraisal_id"), "land_value", "improvement_value", appraised_on.alias("appraised_on"),
+        (F.col("land_value") + F.col("improvement_value")).alias("total_value"),
         F.col("n_rows").cast("bigint"), F.col("n_versions").cast("bigint"))
 
 

@@ -188,3 +188,28 @@ def test_tree_shap_matches_brute_force():
         np.testing.assert_allclose(row, _brute_shap(tree, x, 3), atol=1e-12)
     leaf = [3, 6, 5]
     np.testing.assert_allclose(phi.sum(1) + base, value[leaf], atol=1e-12)
+
+
+def test_latest_appraisal_picks_latest_then_larger_id(spark):
+    import datetime as dt
+    from pricelens.operators.appraisals import latest_appraisals
+    d = dt.date
+    # Made-up appraisals: a date tie broken by id, negative and extreme ids,
+    # a date before 1970, repeated copies and null values.
+    rows = [
+        (1, 7, 2015, 100.0, 200.0, d(2015, 3, 1)), (2, 7, 2015, 110.0, 200.0, d(2015, 3, 1)),
+        (-9, 7, 2015, 999.0, 1.0, d(2015, 2, 1)), (3, 7, 2015, 100.0, 200.0, d(2014, 1, 1)),
+        (-(2 ** 63), 8, 2016, None, 5.0, d(1960, 6, 30)), (2 ** 63 - 1, 8, 2016, 4.0, None, d(1960, 6, 30)),
+        (-5, 9, 2014, 1.0, 1.0, d(1969, 12, 31)), (-4, 9, 2014, 1.0, 1.0, d(1969, 12, 31)),
+        (11, 9, 2015, 1.0, 2.0, d(2016, 1, 1)),
+    ]
+    df = spark.createDataFrame(rows, "appraisal_id bigint, property_id bigint, tax_year int, land_value double, "
+                                     "improvement_value double, appraised_on date")
+    got = {(r["property_id"], r["tax_year"]): r for r in latest_appraisals(df).collect()}
+    for key in {(r[1], r[2]) for r in rows}:
+        group = [r for r in rows if (r[1], r[2]) == key]
+        best = max(group, key=lambda r: (r[5], r[0]))
+        g = got[key]
+        assert (g["appraisal_id"], g["land_value"], g["improvement_value"], g["appraised_on"]) == (best[0], best[3], best[4], best[5])
+        assert g["n_rows"] == len(group) and g["n_versions"] == len({(r[3], r[4]) for r in group})
+    assert len(got) == 4
