@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 from pricelens.functions.ranking import exact_quantiles
 
 
+# Categories kept over all text features of one design.  Each becomes an
+# indicator column and a driver-side label, so the count must stay bounded.
+MAX_DESIGN_CATEGORIES = 50_000
+
+
 def fit_medians(train: DataFrame, columns: list[str]) -> dict[str, float]:
     """Interpolated training median per column; all-null columns are left out."""
     if not columns:
@@ -142,7 +147,10 @@ def fit_design(train: DataFrame, feature_columns: list[str], scale_numeric: bool
         modes = {r["column_name"]: r["mode"] for r in fit_modes(counts).collect()}
         filled = train.select(*[F.coalesce(F.col(c), F.lit(modes.get(c))).alias(c) for c in categorical])
         counts = value_counts(filled, categorical)
-        rows = counts.collect() if max_categories is None else _top_categories(counts, max_categories).collect()
+        kept = counts if max_categories is None else _top_categories(counts, max_categories)
+        rows = kept.limit(MAX_DESIGN_CATEGORIES + 1).collect()
+        if len(rows) > MAX_DESIGN_CATEGORIES:
+            raise ValueError(f"more than {MAX_DESIGN_CATEGORIES} training categories; set max_categories")
         for c in categorical:
             categories[c] = sorted(r["value"] for r in rows if r["column_name"] == c)
         categorical = [c for c in categorical if categories[c]]
