@@ -100,3 +100,33 @@ def test_silhouette_is_exact_on_small_sets(spark):
     dbi = np.mean([max((spread[i] + spread[j]) / np.linalg.norm(cents[i] - cents[j]) for j in range(3) if j != i)
                    for i in range(3)])
     assert davies_bouldin(df)["davies_bouldin"] == pytest.approx(dbi, rel=1e-9)
+
+
+def test_batched_kmeans_is_a_lloyd_fixed_point(spark):
+    from pyspark.ml.linalg import Vectors
+    from pricelens.operators.kmeans import fit_kmeans_runs
+    rng = np.random.default_rng(7)
+    # Made-up points: three separated blobs, repeated rows and one far outlier.
+    means = np.array([[0.0, 0.0, 0.0], [8.0, 0.0, 1.0], [0.0, 9.0, -2.0]])
+    pts = np.vstack([m + rng.normal(scale=0.5, size=(60, 3)) for m in means])
+    pts = np.vstack([pts, pts[:5], [[30.0, 30.0, 30.0]]])
+    from pyspark.ml.linalg import VectorUDT
+    from pyspark.sql.types import LongType, StructField, StructType
+    schema = StructType([StructField("sale_key", LongType()), StructField("seg_features", VectorUDT())])
+    df = spark.createDataFrame([(i, Vectors.dense(p.tolist())) for i, p in enumerate(pts)], schema)
+    fits = fit_kmeans_runs(df.repartition(3), [2, 3, 4], n_init=5, seed=11)
+    for k, model in fits.items():
+        C = np.asarray(model.centers)
+        d2 = ((pts[:, None, :] - C[None, :, :]) ** 2).sum(2)
+        a = d2.argmin(1)
+        assert model.training_cost == pytest.approx(d2.min(1).sum(), rel=1e-9)
+        for c in range(k):
+            if (a == c).any():
+                assert np.allclose(C[c], pts[a == c].mean(0), atol=1e-2)
+        got = [r["_cluster"] for r in model.transform(df).orderBy("sale_key").select("_cluster").collect()]
+        assert (np.asarray(got) == a).mean() > 0.99
+    # With four centres the outlier takes one; the blobs keep the others.
+    C = np.asarray(fits[4].centers)
+    for m in list(means) + [[30.0, 30.0, 30.0]]:
+        assert np.min(np.linalg.norm(C - np.asarray(m), axis=1)) < 0.5
+    assert fits[4].training_cost < fits[3].training_cost < fits[2].training_cost
