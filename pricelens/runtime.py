@@ -59,11 +59,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` only where none is set."""
-    try:
+    sc = spark.sparkContext
+    named = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if named:
         return checkpoint_dir(spark)
-    except RuntimeError:
-        spark.sparkContext.setCheckpointDir(fallback)
-        return spark.sparkContext.getCheckpointDir() or fallback
+    sc.setCheckpointDir(fallback)
+    return sc.getCheckpointDir() or fallback
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
