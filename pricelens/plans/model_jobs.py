@@ -255,19 +255,29 @@ def store_models(spark: SparkSession, base_dir: str) -> dict:
         fv = _fair_values(spark, base_dir)
         path = f"{checkpoint_dir(spark).rstrip('/')}/pricelens-models/{uuid.uuid4().hex}"
         save_valuation(fv["final"], f"{path}/valuation")
-        prep.extras["stored"] = {"valuation_path": f"{path}/valuation", "root": path}
+        from pricelens.plans.segment_jobs import segmentation
+        from pricelens.sources.models import save_segmentation
+        save_segmentation(segmentation(spark, base_dir), f"{path}/segmenter")
+        prep.extras["stored"] = {"valuation_path": f"{path}/valuation", "segmenter_path": f"{path}/segmenter", "root": path}
     return prep.extras["stored"]
 
 
 def model_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store the final model, reload it, and compare its test-period scores with the live model's."""
+    """Store the final model and the segmenter, reload both, and compare their
+    test-period prices and segments with the live ones."""
     stored = store_models(spark, base_dir)
-    from pricelens.sources.models import load_valuation
+    from pricelens.plans.segment_jobs import segmented_table
+    from pricelens.sources.models import load_segmentation, load_valuation
     prep = prepare_sales(spark, base_dir)
     final = _fair_values(spark, base_dir)["final"]
     reloaded = load_valuation(stored["valuation_path"])
+    segmenter = load_segmentation(stored["segmenter_path"])
     test = prep.split_rows("test")
     live = final.predict(test).select("sale_key", F.col("predicted_price").alias("live_price"))
     back = reloaded.predict(test).select("sale_key", F.col("predicted_price").alias("reloaded_price"))
-    return live.join(back, "sale_key").withColumn("same", F.col("live_price") == F.col("reloaded_price")).withColumn(
+    live_seg = segmented_table(spark, base_dir).select("sale_key", F.col("segment_label").alias("live_segment"))
+    back_seg = segmenter.label(test).select("sale_key", F.col("segment_label").alias("segment_label"))
+    return live.join(back, "sale_key").join(live_seg, "sale_key").join(back_seg, "sale_key").withColumn(
+        "same_segment", F.col("live_segment") == F.col("segment_label")).drop("live_segment").withColumn(
+        "same", F.col("live_price") == F.col("reloaded_price")).withColumn(
         "target_strategy", F.lit(reloaded.strategy)).withColumn("high_price_weight", F.lit(float(reloaded.params.get("high_price_weight") or 1.0)))

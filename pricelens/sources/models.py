@@ -45,3 +45,33 @@ def load_valuation(path: str) -> FittedValuation:
                     categories=d["categories"], scaling={k: tuple(v) for k, v in d["scaling"].items()},
                     output_col=d["output_col"])
     return FittedValuation(family=meta["family"], design=design, model=model, strategy=meta["strategy"], params=meta["params"])
+
+
+def save_segmentation(seg, path: str) -> None:
+    """Persist a fitted segmentation: scaling statistics, centres, cluster
+    renumbering, training sizes and the kept-size threshold, as JSON."""
+    meta = {"k": seg.k, "keep": seg.keep,
+            "scaler": {"columns": seg.scaler.columns, "medians": seg.scaler.medians,
+                       "scaling": {c: list(v) for c, v in seg.scaler.scaling.items()}},
+            "centers": [list(map(float, c)) for c in seg.model.clusterCenters()],
+            "training_cost": float(getattr(seg.model, "training_cost", 0.0)),
+            "features_col": getattr(seg.model, "features_col", "seg_features"),
+            "mapping": {str(k): int(v) for k, v in seg.mapping.items()},
+            "sizes": {str(k): int(v) for k, v in seg.sizes.items() if k is not None}}
+    spark = SparkSession.getActiveSession()
+    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/settings")
+
+
+def load_segmentation(path: str):
+    """Reload a segmentation written by ``save_segmentation``."""
+    import numpy as np
+    from pricelens.operators.kmeans import CentroidModel
+    from pricelens.operators.segmentation import Scaler, Segmentation
+    spark = SparkSession.getActiveSession()
+    meta = json.loads(spark.read.text(f"{path}/settings").first()[0])
+    sc = meta["scaler"]
+    scaler = Scaler(columns=sc["columns"], medians=sc["medians"], scaling={c: tuple(v) for c, v in sc["scaling"].items()})
+    model = CentroidModel(centers=np.asarray(meta["centers"], dtype=float), training_cost=meta["training_cost"],
+                          features_col=meta["features_col"])
+    return Segmentation(scaler=scaler, model=model, mapping={int(k): v for k, v in meta["mapping"].items()}, k=meta["k"],
+                        sizes={int(k): v for k, v in meta["sizes"].items()}, keep=meta["keep"], grid=[])

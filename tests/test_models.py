@@ -130,3 +130,26 @@ def test_batched_kmeans_is_a_lloyd_fixed_point(spark):
     for m in list(means) + [[30.0, 30.0, 30.0]]:
         assert np.min(np.linalg.norm(C - np.asarray(m), axis=1)) < 0.5
     assert fits[4].training_cost < fits[3].training_cost < fits[2].training_cost
+
+
+def test_segmentation_store_round_trips(spark, tmp_path):
+    from pricelens.operators import segmentation as SG
+    from pricelens.sources.models import load_segmentation, save_segmentation
+    rng = np.random.default_rng(3)
+    # Made-up sales: three groups in three measures, with some missing values.
+    rows = []
+    for i in range(240):
+        g = i % 3
+        vals = [float(v) for v in rng.normal(loc=[g * 5.0, -g * 3.0, g * 1.0], scale=0.7)]
+        if i % 17 == 0:
+            vals[1] = None
+        rows.append((i, *vals))
+    train = spark.createDataFrame(rows, "sale_key long, a double, b double, c double")
+    seg = SG.select_segments(train, ["a", "b", "c"], k_values=(2, 3), n_init=3)
+    path = str(tmp_path / "segmenter")
+    save_segmentation(seg, path)
+    back = load_segmentation(path)
+    assert back.k == seg.k and back.mapping == seg.mapping and back.sizes == seg.sizes
+    live = {r["sale_key"]: (r["cluster_id"], r["segment_label"]) for r in seg.label(train).collect()}
+    again = {r["sale_key"]: (r["cluster_id"], r["segment_label"]) for r in back.label(train).collect()}
+    assert live == again and len(live) == 240
