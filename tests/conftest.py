@@ -2,19 +2,12 @@ import os
 import sys
 import tempfile
 
-import duckdb
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 from pricelens.runtime import build_session, ensure_checkpoint_dir
 
-TABLES = ["house_sales", "landing_files", "appraisals", "market_anchors", "model_candidates"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -26,11 +19,5 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(data_root(), "sf0.001")
-
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
-def duck(sf_dir: str, sql: str):
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
-    return con.execute(sql).df()

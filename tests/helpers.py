@@ -1,8 +1,23 @@
 import math
+import os
 
+import duckdb
 import numpy as np
 import pandas as pd
 
+TABLES = ["house_sales", "landing_files", "appraisals", "market_anchors", "model_candidates"]
+
+
+def data_root() -> str:
+    return os.environ["TEST_DATA_DIR"]
+
+
+def duck(sf_dir: str, sql: str):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
+    return con.execute(sql).df()
+
 
 def _same(u, v, tol):
     if isinstance(u, (list, np.ndarray)) or isinstance(v, (list, np.ndarray)):
