@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.text_arrays import Texts, mix, slices
+from pricelens.llm.text_arrays import Texts, repeated, slices
 
 #: Rules by bit: the document fails where the condition holds.
 RULES = {
@@ -38,13 +38,6 @@ _CAPITAL = (np.arange(256) >= 65) & (np.arange(256) <= 90)
 _CONTINUED = (np.arange(256) & 0xC0) == 0x80
 
 
-def repeated(row: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which values occur twice or more in their row, and which of those are not the first."""
-    key = mix(value + mix(row.astype(np.uint64) + np.uint64(1)))
-    _, first, group, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-    return count[group] > 1, first[group] != np.arange(len(key))
-
-
 def measure(t: Texts) -> dict[str, np.ndarray]:
     data, bounds = t.data, t.offsets
     dark = np.zeros(len(data) + 1, np.int8)

@@ -99,6 +99,24 @@ class Texts:
         return first, _words.spans(values, first, first + width)
 
 
+def runs(values: np.ndarray, width: int) -> np.ndarray:
+    """Hash of each run of ``width`` values, rows disregarded."""
+    first = np.arange(max(0, len(values) - width + 1))
+    return _words.spans(values, first, first + width)
+
+
+def in_row(row: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """One key for a value in its row."""
+    return mix(value + mix(row.astype(np.uint64) + np.uint64(1)))
+
+
+def repeated(row: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which values occur twice or more in their row, and which of those are not the first."""
+    key = in_row(row, value)
+    _, first, group, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
+    return count[group] > 1, first[group] != np.arange(len(key))
+
+
 def slices(texts: pa.Array) -> Iterator[tuple[int, int, Texts]]:
     """Cut a text column into runs of rows of about SLICE_BYTES; null is empty.
 
