@@ -1,8 +1,9 @@
 """Repeat removal against plain Python versions."""
 
+import random
 import re
 
-from pricelens.llm import substring_dedup
+from pricelens.llm import shingle_join, substring_dedup
 
 
 def test_removed_passages(small_docs):
@@ -19,3 +20,51 @@ def test_removed_passages(small_docs):
     got = {r[0]: tuple(r[1:]) for r in substring_dedup.remove_repeats(small_docs).collect()}
     assert got == want and sum(n for _, n, _ in want.values()) > 1000
     assert substring_dedup.remove_repeats(small_docs.where("false")).collect() == []
+
+
+def _shingles(text, width):
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
+
+
+def _components(docs, width, share):
+    group = {i: i for i, _ in docs}
+    sets = [(i, _shingles(t, width)) for i, t in docs]
+    for a, (i, x) in enumerate(sets):
+        for j, y in sets[:a]:
+            both = len(x & y)
+            if both and 100 * both >= share * (len(x) + len(y) - both) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = {k: low if g == high else g for k, g in group.items()}
+    return {i: (len(s), group[i]) for i, s in sets}
+
+
+def _edited(seed, n, edits):
+    """A made-up text and copies of it, each with some words replaced."""
+    rng = random.Random(seed)
+    base = [f"{seed}w{rng.randrange(500)}" for _ in range(n)]
+    for k in range(25):
+        words = list(base)
+        for e in range(k % (edits + 1)):
+            words[rng.randrange(n)] = f"Edit{k}x{e}"
+        yield " ".join(words)
+
+
+def test_near_copies(spark, small_docs, monkeypatch):
+    monkeypatch.setattr(shingle_join, "TILE", 7)
+    docs = [(r["doc_id"], r["text"]) for r in small_docs.collect()]
+    docs += [(5_000_000 + 100 * s + k, t) for s in range(6) for k, t in enumerate(_edited(s, 20 + 60 * s, 3 + 2 * s))]
+    df = spark.createDataFrame(docs, "doc_id bigint, text string")
+    got = {r[0]: tuple(r[1:]) for r in shingle_join.near_copies(df, 4, 85).collect()}
+    assert got == _components(docs, 4, 85)
+    assert shingle_join.near_copies(df.where("false")).collect() == []
+
+
+def test_t_occurrence_counts_all():
+    rng = random.Random(5)
+    sets = [sorted(rng.sample(range(40), rng.randrange(5, 30))) for _ in range(60)]
+    lists = {v: [i for i, s in enumerate(sets) if v in s] for v in range(40)}
+    for query in sets:
+        for least in (1, 3, len(query)):
+            want = {i: len({*s} & {*query}) for i, s in enumerate(sets)}
+            assert shingle_join.t_occurrence(query, lists, least) == {i: n for i, n in want.items() if n >= least}
