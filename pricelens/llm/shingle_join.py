@@ -8,10 +8,11 @@ narrowed down in steps, each spread over the cluster:
 2. Classes meet in blocks.  Every class has ``BANDS`` signatures of a few
    minimum hashes each; sets that reach the share agree in at least one, but for
    a chance below ``MISS``.
-3. In a block, each class is first compared with one pivot.  That settles all
-   of a dense family, whatever its size.
-4. Classes the pivot does not settle are searched for among all others of the
-   block by T-occurrence: a link needs at least T common shingles, so the
+3. In a block, each class is first compared with one pivot, and if that fails
+   with a few of those the pivot settled.  This joins up dense families of any
+   size without comparing all pairs.
+4. The classes still open are searched for among all others of the block by
+   T-occurrence: a link needs at least T common shingles, so the
    short inverted lists are heap-merged and only candidates that can still reach
    T are looked up in the long ones (DivideSkip).
 
@@ -23,7 +24,7 @@ from __future__ import annotations
 import heapq
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import ceil, log2
 
 import numpy as np
@@ -36,8 +37,8 @@ from pricelens.llm.text_arrays import Texts, in_row, mix, slices
 from pricelens.runtime import materialize
 
 BANDS, MISS = 100, 1e-12
-#: Classes per side of a tile.
-TILE = 1_000
+#: Classes per side of a tile, and settled members each query is tried on before the search.
+TILE, PROBES = 1_000, 30
 
 
 def band_rows(share: int) -> int:
@@ -100,7 +101,7 @@ def classes_of(docs: DataFrame, width: int, share: int) -> DataFrame:
     return docs.mapInArrow(signed, "_id bigint, n bigint, class bigint, signatures array<bigint>")
 
 
-def t_occurrence(query: list[int], lists: dict[int, list[int]], least: int) -> dict[int, int]:
+def t_occurrence(query: Iterable[int], lists: dict[int, list[int]], least: int) -> dict[int, int]:
     """Members that hold at least ``least`` of a query's values, with their count.
 
     ``lists`` has the sorted members of each value.  DivideSkip: the longest
@@ -128,23 +129,48 @@ def t_occurrence(query: list[int], lists: dict[int, list[int]], least: int) -> d
 
 
 def _search(share: int):
-    """Links between the queries and the members of one tile."""
+    """Links that join the unsettled classes of one tile to its other members.
+
+    A class that links with any settled member needs no further search: links
+    between it and other unsettled classes are found from their side.
+    """
+
+    def linked(a: int, b: int, both: int) -> bool:
+        return 100 * both >= share * (a + b - both)
 
     def search(tile: pa.Table) -> pa.Table:
-        keys, asks = tile["class"].to_pylist(), tile["asks"].to_pylist()
-        sets = tile["shingles"].to_pylist()
+        keys, asks, settled = (tile[c].to_pylist() for c in ("class", "asks", "linked"))
+        sets = [frozenset(values) for values in tile["shingles"].to_pylist()]
+        pivots = [i for i in range(len(keys)) if settled[i] and not asks[i]][:PROBES]
+        links, open_asks = [], []
+        for q in (i for i, ask in enumerate(asks) if ask):
+            near = next((p for p in pivots if linked(len(sets[q]), len(sets[p]), len(sets[q] & sets[p]))), None)
+            if near is None:
+                open_asks.append(q)
+            else:
+                links.append((keys[q], keys[near]))
+        wanted = frozenset().union(*(sets[q] for q in open_asks))
         lists = defaultdict(list)
-        wanted = {v for values, ask in zip(sets, asks) if ask for v in values}
         for i, values in enumerate(sets):
             if not asks[i]:
-                for v in wanted.intersection(values):
+                for v in wanted & values:
                     lists[v].append(i)
-        links = []
-        for key, ask, values in zip(keys, asks, sets):
-            if ask:
-                for i, both in t_occurrence(values, lists, ceil(share * len(values) / 100)).items():
-                    if key != keys[i] and 100 * both >= share * (len(values) + len(sets[i]) - both):
-                        links.append((key, keys[i]))
+        group = {key: key for key in keys}
+
+        def root(key: int) -> int:
+            while group[key] != key:
+                group[key] = key = group[group[key]]
+            return key
+
+        main = next((keys[i] for i in range(len(keys)) if settled[i]), None)
+        for i, key in enumerate(keys):
+            if settled[i]:
+                group[key] = main
+        for q in open_asks:
+            for i, both in t_occurrence(sets[q], lists, ceil(share * len(sets[q]) / 100)).items():
+                if linked(len(sets[q]), len(sets[i]), both) and root(keys[q]) != root(keys[i]):
+                    links.append((keys[q], keys[i]))
+                    group[root(keys[q])] = root(keys[i])
         return pa.table({"u": pa.array([a for a, _ in links], pa.int64()), "v": pa.array([b for _, b in links], pa.int64())})
 
     return search
@@ -190,13 +216,12 @@ def near_copies(docs: DataFrame, width: int = 5, share: int = 80, id_col: str =
     tiles = F.ceil(F.col("size") / TILE).cast("int")
     open_blocks = settled.groupBy("block").agg(F.count(F.lit(1)).alias("size"), F.count_if(~F.col("linked")).alias("open")).where(
         "open > 0").select("block", tiles.alias("tiles"), F.ceil(F.col("open") / TILE).cast("int").alias("ask_tiles"))
-    dealt = members.join(open_blocks, "block")
+    dealt = members.join(settled, ["class", "block"]).join(open_blocks, "block")
     own = lambda n: F.pmod(F.xxhash64("class"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    asking = dealt.join(settled.where(~F.col("linked")).select("class"), "class", "left_semi")
-    tile = dealt.select("class", "shingles", F.lit(False).alias("asks"), "block", own("tiles").alias("tile"),
+    tile = dealt.select("class", "linked", "shingles", F.lit(False).alias("asks"), "block", own("tiles").alias("tile"),
                         every("ask_tiles").alias("ask_tile")).unionByName(
-        asking.select("class", "shingles", F.lit(True).alias("asks"), "block", every("tiles").alias("tile"),
+        dealt.where(~F.col("linked")).select("class", "linked", "shingles", F.lit(True).alias("asks"), "block", every("tiles").alias("tile"),
                       own("ask_tiles").alias("ask_tile")))
     links = tile.groupBy("block", "tile", "ask_tile").applyInArrow(_search(share), "u bigint, v bigint")
     links = links.unionByName(settled.where("linked").select(F.col("class").alias("u"), F.col("block").alias("v")))

@@ -18,7 +18,7 @@ document or pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,17 +33,21 @@ SEED_WORDS = 6
 
 
 class Windows:
-    """The windows of a slice of texts: row, first word, hash and anchor."""
+    """Runs of ``width`` units within one row: row, first unit, hash and anchor."""
 
-    def __init__(self, texts: Texts, width: int):
-        words, seed = texts.word_hash(), min(SEED_WORDS, width)
-        self.first, self.hash = texts.windows(words, width)
-        self.row = texts.row[self.first]
+    def __init__(self, units: np.ndarray, row: np.ndarray, width: int, seed: int):
+        self.first = np.arange(max(0, len(units) - width + 1))
+        self.first = self.first[row[self.first] == row[self.first + width - 1]]
+        self.row, self.hash = row[self.first], runs(units, width)[self.first]
         self.anchor = self.hash
         if len(self.first):
-            around = np.lib.stride_tricks.sliding_window_view(runs(words, seed), width - seed + 1)
+            around = np.lib.stride_tricks.sliding_window_view(runs(units, seed), width - seed + 1)
             self.anchor = around.min(axis=1)[self.first]
 
+    def starts_earlier(self, alone: pa.Array, first: pa.Array) -> np.ndarray:
+        """Which windows a document with a smaller id holds too."""
+        return ~self.among(self.anchor, alone) & ~self.among(self.hash, first)
+
     def among(self, values: np.ndarray, lists: pa.Array) -> np.ndarray:
         """Which windows' values are in the list of their row; null lists are empty."""
         size = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
@@ -78,52 +82,68 @@ def _without(texts: Texts, removed: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(texts.rows, pa.py_buffer(offsets), pa.py_buffer(data[stays])).cast(pa.string())
 
 
-def remove_repeats(docs: DataFrame, width: int = WINDOW_WORDS, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
-    """Texts without the words that lie in a repeated window of ``width`` words.
+def with_first_holders(texts: DataFrame, windows_of: Callable[[Texts], Windows]) -> DataFrame:
+    """Adds what tells repeated windows apart to ``_id, _text``.
 
-    Returns ``<id_col>, n_words, n_removed, text``.  A window is repeated if the
-    same words also start earlier: in a document with a smaller id, or further
-    up in the same one.  All windows are judged on the input.  The words that
-    stay are joined by one space.  Null and empty texts have no words; rows that
-    share an id are not compared with each other; further columns are ignored.
+    ``_alone`` lists the anchors that only this document holds, ``_first`` the
+    windows around other anchors that no document with a smaller id holds.
     """
-    texts = docs.select(F.col(id_col).cast("bigint").alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, to, part in slices(batch.column(1)):
-                windows = Windows(part, width)
+                windows = windows_of(part)
                 yield _distinct(batch.column(0).slice(at, to - at), windows.row, windows.anchor)
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, to, part in slices(batch.column(1)):
-                windows = Windows(part, width)
+                windows = windows_of(part)
                 shared = ~windows.among(windows.anchor, batch.column(2).slice(at, to - at))
                 yield _distinct(batch.column(0).slice(at, to - at), windows.row[shared], windows.hash[shared])
 
+    pair = "_id bigint, _value bigint"
+    alone = _first_holders(texts.mapInArrow(anchors, pair), "_alone", only=True)
+    seeded = texts.join(alone, "_id", "left")
+    return seeded.join(_first_holders(seeded.mapInArrow(extended, pair), "_first"), "_id", "left")
+
+
+def covered(first: np.ndarray, width: int, units: int) -> np.ndarray:
+    """Which units lie in one of the windows that begin at ``first``."""
+    cover = np.zeros(units + 1, np.int64)
+    cover[first] += 1
+    cover[first + width] -= 1
+    return np.cumsum(cover[:-1]) > 0
+
+
+def remove_repeats(docs: DataFrame, width: int = WINDOW_WORDS, id_col: str = "doc_id",
+                   text_col: str = "text") -> DataFrame:
+    """Texts without the words that lie in a repeated window of ``width`` words.
+
+    Returns ``<id_col>, n_words, n_removed, text``.  A window is repeated if the
+    same words also start earlier: in a document with a smaller id, or further
+    up in the same one.  All windows are judged on the input.  The words that
+    stay are joined by one space.  Null and empty texts have no words; rows that
+    share an id are not compared with each other; further columns are ignored.
+    """
+    texts = docs.select(F.col(id_col).cast("bigint").alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
+
+    def windows_of(part: Texts) -> Windows:
+        return Windows(part.word_hash(), part.row, width, min(SEED_WORDS, width))
+
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, to, part in slices(batch.column(1)):
-                windows = Windows(part, width)
-                alone, first = (batch.column(i).slice(at, to - at) for i in (2, 3))
-                again = repeated(windows.row, windows.hash)[1]
-                again |= ~windows.among(windows.anchor, alone) & ~windows.among(windows.hash, first)
-                cover = np.zeros(len(part.start) + 1, np.int64)
-                cover[windows.first[again]] += 1
-                cover[windows.first[again] + width] -= 1
-                removed = np.cumsum(cover[:-1]) > 0
+                windows = windows_of(part)
+                again = windows.starts_earlier(*(batch.column(i).slice(at, to - at) for i in (2, 3)))
+                again |= repeated(windows.row, windows.hash)[1]
+                removed = covered(windows.first[again], width, len(part.start))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, to - at), pa.array(part.n_words),
                      pa.array(np.bincount(part.row[removed], minlength=part.rows)), _without(part, removed)],
                     names=[id_col, "n_words", "n_removed", "text"])
 
-    pair = "_id bigint, _value bigint"
-    alone = _first_holders(texts.mapInArrow(anchors, pair), "_alone", only=True)
-    seeded = texts.join(alone, "_id", "left")
-    first = _first_holders(seeded.mapInArrow(extended, pair), "_first")
-    return seeded.join(first, "_id", "left").mapInArrow(
+    return with_first_holders(texts, windows_of).mapInArrow(
         cleaned, f"`{id_col}` bigint, n_words bigint, n_removed bigint, text string")
 
 

@@ -3,7 +3,7 @@
 import random
 import re
 
-from pricelens.llm import shingle_join, substring_dedup
+from pricelens.llm import byte_dedup, shingle_join, substring_dedup
 
 
 def test_removed_passages(small_docs):
@@ -68,3 +68,21 @@ def test_t_occurrence_counts_all():
         for least in (1, 3, len(query)):
             want = {i: len({*s} & {*query}) for i, s in enumerate(sets)}
             assert shingle_join.t_occurrence(query, lists, least) == {i: n for i, n in want.items() if n >= least}
+
+
+def test_removed_bytes(small_docs):
+    seen, want = {}, {}
+    docs = sorted((r["doc_id"], (r["text"] or "").encode()) for r in small_docs.collect())
+    for doc_id, text in docs:
+        for i in range(len(text) - 49):
+            seen.setdefault(text[i : i + 50], doc_id)
+    for doc_id, text in docs:
+        cut = bytearray(len(text))
+        for i in range(len(text) - 49):
+            if seen[text[i : i + 50]] < doc_id:
+                cut[i : i + 50] = b"\1" * 50
+        want[doc_id] = (len(text), sum(cut), len(re.findall(b"\1+", bytes(cut))),
+                        bytes(b for b, gone in zip(text, cut) if not gone))
+    got = {r[0]: (*r[1:4], bytes(r[4])) for r in byte_dedup.remove_repeated_bytes(small_docs).collect()}
+    assert got == want
+    assert byte_dedup.remove_repeated_bytes(small_docs.where("false")).collect() == []
