@@ -167,7 +167,7 @@ def read_warc(manifest: DataFrame, folder: str) -> DataFrame:
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)], names=names)
 
-    return manifest.select("path").repartition("path").mapInArrow(read, _RECORD)
+    return manifest.select("path").repartition(max(1, manifest.count())).mapInArrow(read, _RECORD)
 
 
 def archive_round_trip(spark: SparkSession, tables: str) -> DataFrame:
