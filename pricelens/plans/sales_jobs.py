@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pricelens.operators import audit, cleaning, features, splits
 from pricelens.operators.appraisals import appraisal_fair_values, latest_appraisals
 from pricelens.operators.bands import rank_bands
+from pricelens.operators.history import property_history
 from pricelens.plans.prepare import prepare_sales
 from pricelens.sources import landing
-from pricelens.sources.tables import read_raw_sales, read_table
+from pricelens.sources.tables import read_delivered_sales, read_raw_sales, read_table
 
 
 def extract_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -23,11 +24,18 @@ def extract_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def raw_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audit.raw_quality_report(audit.normalize_headers(read_raw_sales(spark, base_dir)))
+    raw = audit.normalize_headers(read_delivered_sales(spark, base_dir))
+    audit.require_columns(raw)
+    return audit.raw_quality_report(raw)
 
 
 def contract_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audit.contract_check(read_raw_sales(spark, base_dir))
+    return audit.contract_check(read_delivered_sales(spark, base_dir))
+
+
+def property_sale_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each sale beside the property's previous sale and the appraisal in force."""
+    return property_history(prepare_sales(spark, base_dir).cleaning.clean, read_table(spark, base_dir, "appraisals"))
 
 
 def duplicate_count(spark: SparkSession, base_dir: str) -> DataFrame:

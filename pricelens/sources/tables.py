@@ -87,11 +87,16 @@ def read_raw_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "house_sales")
 
 
+def read_delivered_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw sale lines with the columns and types the table really has, for audits."""
+    return spark.read.parquet(table_path(base_dir, "house_sales"))
+
+
 def read_raw_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Raw sale lines from delivered CSV extracts, all sale columns as text.
+    """Raw sale lines from delivered CSV extracts, all columns as text.
 
-    Nothing is inferred and no token is turned into null here, so the audit
-    sees the text exactly as it arrived.
+    Columns keep the names in the header, whatever their order.  Nothing is
+    inferred and no token is turned into null here, so the audit sees the text
+    exactly as it arrived.
     """
-    return (spark.read.option("header", True).option("mode", "PERMISSIVE")
-            .option("nullValue", None).schema(RAW_SALES_SCHEMA).csv(path))
+    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)

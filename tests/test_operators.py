@@ -7,6 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pricelens.operators.audit import contract_check, require_columns
+from pricelens.operators.metrics import regression_metrics
+from pricelens.sources.tables import read_delivered_sales
 from pricelens.config import VIEW_LABELS, CONDITION_LABELS, WATERFRONT_LABELS
 from pricelens.functions.parsing import decode_label, extract_grade, parse_decimal, parse_integer, parse_sale_date
 from pricelens.functions.ranking import conformal_rank, equal_count_band, exact_quantiles, order_index, order_statistics
@@ -90,21 +93,20 @@ def test_conformal_order_statistic(spark):
         assert got["value"] == expected
 
 
-def test_slice_shrinkage_example(spark):
-    # g 100; a band slice of 150 rows against a minimum of 300: w = 0.5.
-    for slice_q, expected in ((200.0, 150.0), (50.0, 100.0)):
-        w = min(1.0, 150 / 300)
-        local = max(100.0, w * slice_q + (1 - w) * 100.0)
-        assert local == expected
+def test_r2_is_null_when_all_prices_are_equal(spark):
+    df = spark.createDataFrame([("a", 5.0, 4.0), ("a", 5.0, 6.0), ("b", 1.0, 1.0), ("b", 3.0, 2.0)], "g string, price double, p double")
+    got = {r["g"]: r for r in regression_metrics(df, "price", "p", ["g"]).collect()}
+    assert got["a"]["r2"] is None and got["a"]["rmse"] == 1.0 and got["b"]["r2"] == 0.5
 
 
-def test_equal_count_band_sizes():
-    n, q = 21953, 5
-    sizes = [0] * q
-    for r in range(n):
-        b = 1 if n == 1 else max(1, math.ceil(r * q / (n - 1)))
-        sizes[b - 1] += 1
-    assert sizes == [4391, 4390, 4391, 4390, 4391]
+def test_contract_check_reads_the_real_columns(spark, small_dir):
+    raw = read_delivered_sales(spark, small_dir)
+    changed = raw.drop("grade").withColumnRenamed("price", " PRICE ").withColumn("agent", F.lit(1))
+    got = {r["column_name"]: r for r in contract_check(changed).collect()}
+    assert not got["grade"]["present"] and got["grade"]["data_type"] is None
+    assert got["price"]["present"] and got["id"]["column_count"] == len(raw.columns)
+    with pytest.raises(ValueError, match="grade"):
+        require_columns(changed)
 
 
 def test_rank_bands_spark_formula(spark):
