@@ -23,6 +23,8 @@ from pricelens.llm.text_arrays import Texts, slices
 WINDOW_BYTES = 50
 #: Bytes in the sequences that serve as anchors.
 SEED_BYTES = 20
+#: Bytes handled in one go; every byte starts a window, so fewer than for words.
+SLICE = 1 << 19
 
 
 def remove_repeated_bytes(docs: DataFrame, width: int = WINDOW_BYTES, id_col: str = "doc_id",
@@ -42,7 +44,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = WINDOW_BYTES, id_col: st
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, to, part in slices(batch.column(1)):
+            for at, to, part in slices(batch.column(1), SLICE):
                 windows = windows_of(part)
                 again = windows.starts_earlier(*(batch.column(i).slice(at, to - at) for i in (2, 3)))
                 removed = covered(windows.first[again], width, len(part.data))
@@ -57,7 +59,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = WINDOW_BYTES, id_col: st
                      pa.array(part.per_row(begins)), kept.cast(pa.binary())],
                     names=[id_col, "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return with_first_holders(texts, windows_of).mapInArrow(
+    return with_first_holders(texts, windows_of, SLICE).mapInArrow(
         cleaned, f"`{id_col}` bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.text_arrays import Texts, in_row, repeated, runs, slices
+from pricelens.llm.text_arrays import SLICE_BYTES, Texts, in_row, repeated, runs, slices
 
 WINDOW_WORDS = 20
 #: Words in the sequences that serve as anchors.
@@ -82,7 +82,8 @@ def _without(texts: Texts, removed: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(texts.rows, pa.py_buffer(offsets), pa.py_buffer(data[stays])).cast(pa.string())
 
 
-def with_first_holders(texts: DataFrame, windows_of: Callable[[Texts], Windows]) -> DataFrame:
+def with_first_holders(texts: DataFrame, windows_of: Callable[[Texts], Windows],
+                       slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Adds what tells repeated windows apart to ``_id, _text``.
 
     ``_alone`` lists the anchors that only this document holds, ``_first`` the
@@ -91,13 +92,13 @@ def with_first_holders(texts: DataFrame, windows_of: Callable[[Texts], Windows])
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, to, part in slices(batch.column(1)):
+            for at, to, part in slices(batch.column(1), slice_bytes):
                 windows = windows_of(part)
                 yield _distinct(batch.column(0).slice(at, to - at), windows.row, windows.anchor)
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, to, part in slices(batch.column(1)):
+            for at, to, part in slices(batch.column(1), slice_bytes):
                 windows = windows_of(part)
                 shared = ~windows.among(windows.anchor, batch.column(2).slice(at, to - at))
                 yield _distinct(batch.column(0).slice(at, to - at), windows.row[shared], windows.hash[shared])

@@ -117,8 +117,8 @@ def repeated(row: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return count[group] > 1, first[group] != np.arange(len(key))
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int, Texts]]:
-    """Cut a text column into runs of rows of about SLICE_BYTES; null is empty.
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, Texts]]:
+    """Cut a text column into runs of rows of about ``size`` bytes; null is empty.
 
     Yields the first row, the row after the last, and their texts.
     """
@@ -129,6 +129,6 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, int, Texts]]:
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     at = 0
     while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, side="right")) - 1)
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)
         yield at, to, Texts(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at])
         at = to
