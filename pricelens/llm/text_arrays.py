@@ -42,7 +42,7 @@ class _Rolling:
         self.factor, self.inverse = factor, pow(factor, -1, 1 << 64)
         self.up = self.down = np.ones(1, np.uint64)
 
-    def spans(self, values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    def _total(self, values: np.ndarray) -> np.ndarray:
         n = len(values) + 1
         if len(self.up) < n:
             for name, base in (("up", self.factor), ("down", self.inverse)):
@@ -51,8 +51,18 @@ class _Rolling:
                 setattr(self, name, np.multiply.accumulate(powers))
         total = np.zeros(n, np.uint64)
         np.cumsum(values * self.up[: n - 1], out=total[1:])
+        return total
+
+    def spans(self, values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        total = self._total(values)
         return mix((total[end] - total[start]) * self.down[start] + (end - start).astype(np.uint64))
 
+    def every(self, values: np.ndarray, width: int) -> np.ndarray:
+        """Hashes of all spans of ``width`` values, by start."""
+        total = self._total(values)
+        count = max(0, len(values) - width + 1)
+        return mix((total[width : width + count] - total[:count]) * self.down[:count] + np.uint64(width))
+
 
 _bytes, _words = _Rolling(_BYTE_FACTOR), _Rolling(_WORD_FACTOR)
 
@@ -101,8 +111,16 @@ class Texts:
 
 def runs(values: np.ndarray, width: int) -> np.ndarray:
     """Hash of each run of ``width`` values, rows disregarded."""
-    first = np.arange(max(0, len(values) - width + 1))
-    return _words.spans(values, first, first + width)
+    return _words.every(values, width)
+
+
+def byte_runs(data: np.ndarray, width: int) -> np.ndarray:
+    """Hash of each run of ``width`` bytes, rows disregarded."""
+    return _bytes.every(data.astype(np.uint64) + np.uint64(1), width)
+
+
+def byte_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return _bytes.spans(data.astype(np.uint64) + np.uint64(1), start, end)
 
 
 def in_row(row: np.ndarray, value: np.ndarray) -> np.ndarray:
