@@ -8,14 +8,13 @@ numbers into global ones.  Range partitioning samples the ordering key, so a
 group that holds a large share of the rows is spread over many partitions
 rather than landing in one task.
 
-Exact quantiles and order statistics per group are read off the ordinal:
-rows of a group are contiguous in the order, so a row's rank within its
-group is its ordinal less the group's smallest ordinal.
+Exact quantiles and order statistics come from value counts: each group's
+distinct values are ordered, and the value at a position is the one whose
+running count covers it.  A value that most rows share is a single row there.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -74,26 +73,41 @@ def group_ranks(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
     return joined.withColumn(rank_col, F.col("_pos") - F.col("_start")).drop("_pos", "_start")
 
 
+def count_values(df: DataFrame, group_cols: Sequence[str], value_col: str, name: str) -> DataFrame:
+    """Each group's distinct values ``_v`` and how often they occur, ``_times``.
+
+    Nulls are left out.  Values lie in order over the range partitions ``_part``.
+    A value that most rows share is counted in every task before the shuffle
+    and is one row here, so it weighs no more than a rare one.
+    """
+    keys = [*group_cols, "_v"]
+    counted = (df.select(*group_cols, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
+               .groupBy(*keys).agg(F.count(F.lit(1)).alias("_times")))
+    ranged = counted.repartitionByRange(shuffle_partitions(df.sparkSession), *keys)
+    return materialize(ranged.withColumn("_part", F.spark_partition_id()), name)
+
+
 def _values_at(df: DataFrame, group_cols: Sequence[str], value_col: str, targets_fn, name: str) -> DataFrame:
-    """Rows of ``df`` (non-null ``value_col``) at positions chosen per group.
+    """Values of ``df`` (nulls left out) at positions chosen per group.
 
     ``targets_fn(n)`` maps a group's row count column to a list of
     ``(label, position column)``; the result has ``group_cols``, ``label``,
     ``value`` and ``n``.
     """
-    vals = df.select(*group_cols, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
-    indexed = order_index(vals, list(group_cols) + ["_v"], index_col="_pos", name=name)
-    if group_cols:
-        stats = indexed.groupBy(*group_cols).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("n"))
-    else:
-        stats = indexed.agg(F.lit(0).cast("bigint").alias("_start"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 0)
-    pairs = targets_fn(F.col("n"))
-    wanted = stats.select(
-        *group_cols, "n",
-        F.explode(F.array(*[F.struct(F.lit(lbl).alias("label"), (F.col("_start") + pos).cast("bigint").alias("_pos"))
-                            for lbl, pos in pairs])).alias("_t"),
-    ).select(*group_cols, "n", "_t.label", "_t._pos")
-    picked = wanted.join(indexed.select("_pos", "_v"), "_pos")
+    values = count_values(df, group_cols, value_col, name)
+    # A group's values lie in neighbouring partitions: at most groups + partitions rows.
+    shares = values.groupBy("_part", *group_cols).agg(F.sum("_times").alias("_rows"))
+    group = Window.partitionBy(*group_cols)
+    upto = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shares = shares.select("_part", *group_cols, "_rows", F.sum("_rows").over(group).alias("n"),
+                           F.coalesce(F.sum("_rows").over(upto), F.lit(0)).alias("_start"))
+    wanted = shares.select("_part", *group_cols, "_rows", "n", F.explode(F.array(*[
+        F.struct(F.lit(label).alias("label"), (position.cast("bigint") - F.col("_start")).alias("at"))
+        for label, position in targets_fn(F.col("n"))])).alias("_t")).where("_t.at >= 0 and _t.at < _rows").select(
+        "_part", *group_cols, "n", "_t.label", "_t.at")
+    inside = Window.partitionBy("_part", *group_cols).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    placed = values.withColumn("_upto", F.sum("_times").over(inside))
+    picked = join_null_safe(placed, wanted, ["_part", *group_cols]).where("at < _upto and at >= _upto - _times")
     return picked.select(*group_cols, "n", "label", F.col("_v").alias("value"))
 
 
@@ -167,10 +181,6 @@ def equal_count_band(rank0: Column, n: Column, q: Column) -> Column:
         F.greatest(F.lit(1), F.ceil(rank0.cast("double") * q / (n - 1).cast("double")))).cast("int")
 
 
-def log2_ceil(x: int) -> int:
-    return int(math.ceil(math.log2(max(1, x))))
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null matches null; keys appear once.
 

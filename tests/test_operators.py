@@ -12,7 +12,7 @@ from pricelens.operators.metrics import regression_metrics
 from pricelens.sources.tables import read_delivered_sales
 from pricelens.config import VIEW_LABELS, CONDITION_LABELS, WATERFRONT_LABELS
 from pricelens.functions.parsing import decode_label, extract_grade, parse_decimal, parse_integer, parse_sale_date
-from pricelens.functions.ranking import conformal_rank, equal_count_band, exact_quantiles, order_index, order_statistics
+from pricelens.functions.ranking import conformal_rank, count_values, equal_count_band, exact_quantiles, order_index, order_statistics
 from pricelens.operators import cleaning, conformal, explain, ledger
 from pricelens.operators.bands import prediction_band, rank_bands
 from pricelens.operators.splits import fold_plan, split_sizes
@@ -215,3 +215,21 @@ def test_latest_appraisal_picks_latest_then_larger_id(spark):
         assert (g["appraisal_id"], g["land_value"], g["improvement_value"], g["appraised_on"]) == (best[0], best[3], best[4], best[5])
         assert g["n_rows"] == len(group) and g["n_versions"] == len({(r[3], r[4]) for r in group})
     assert len(got) == 4
+
+
+def test_quantiles_when_most_values_are_equal(spark):
+    rng = np.random.default_rng(3)
+    values = np.where(rng.random(20_000) < 0.8, 7.0, rng.normal(7, 50, 20_000))
+    groups = np.where(rng.random(20_000) < 0.7, "hot", None)
+    df = spark.createDataFrame([(g, float(v)) for g, v in zip(groups, values)] + [("hot", None), ("empty", None)],
+                               "g string, v double")
+    probs = [0.0, 0.05, 0.25, 0.5, 0.93, 1.0]
+    got = {(r["g"], r["p"]): (r["quantile"], r["n"]) for r in exact_quantiles(df, "v", probs, ["g"]).collect()}
+    assert set(got) == {(g, p) for g in ("hot", None) for p in probs}
+    for (g, p), (quantile, n) in got.items():
+        own = values[groups == g]
+        assert n == len(own) and quantile == pytest.approx(np.quantile(own, p), rel=1e-12)
+    whole = {r["p"]: r["quantile"] for r in exact_quantiles(df, "v", probs).collect()}
+    assert whole == pytest.approx({p: np.quantile(values, p) for p in probs})
+    sizes = [r["count"] for r in count_values(df, ["g"], "v", "counts").groupBy("_part").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * sum(sizes) / 8
