@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.substring_dedup import covered
-from pricelens.llm.text_arrays import byte_runs, byte_spans, slices
+from pricelens.llm.text_arrays import byte_runs, byte_spans, mix, slices
 from pricelens.runtime import checkpoint_dir, materialize, shuffle_partitions
 
 WINDOW_BYTES = 50
@@ -114,7 +114,8 @@ class Part:
         same = np.zeros(self.size + 1, bool)
         same[1:-1] = self.open[1:] & self.open[:-1] & (least[1:] == least[:-1])
         self.begin, self.end = np.flatnonzero(self.open & ~same[:-1]), np.flatnonzero(self.open & ~same[1:]) + 1
-        return Question(least[self.begin], self.row_of(self.begin))
+        # Smallest hashes crowd at the low end; mixed again, they fill all ranges alike.
+        return Question(mix(least[self.begin]), self.row_of(self.begin))
 
     def settle_anchors(self, asked: Question, answer: np.ndarray) -> None:
         shared = answer.copy()
