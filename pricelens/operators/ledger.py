@@ -104,3 +104,16 @@ def property_ledger(enriched: DataFrame, columns=PRICING_LEDGER_COLUMNS) -> Data
     if "price_band" in df.columns and "predicted_price_band" not in df.columns:
         df = df.withColumnRenamed("price_band", "predicted_price_band")
     return df.select(*[c for c in columns if c in df.columns])
+
+
+def ledger_revisions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Sales that only one ledger holds, or that both hold under different flags."""
+    def version(ledger: DataFrame, name: str) -> DataFrame:
+        return ledger.select("sale_key", F.lit(True).alias(f"_{name}"), F.col("anomaly_flag").alias(f"{name}_flag"),
+                             F.col("lower_bound").alias(f"{name}_lower_bound"), F.col("upper_bound").alias(f"{name}_upper_bound"))
+
+    change = (F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "withdrawn")
+              .when(~F.col("old_flag").eqNullSafe(F.col("new_flag")), "flag_changed"))
+    both = version(old, "old").join(version(new, "new"), "sale_key", "full").withColumn("change", change)
+    return both.where(F.col("change").isNotNull()).select(
+        "sale_key", "change", "old_flag", "new_flag", "old_lower_bound", "new_lower_bound", "old_upper_bound", "new_upper_bound")

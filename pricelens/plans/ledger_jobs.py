@@ -21,8 +21,12 @@ from pricelens.runtime import materialize
 CALIBRATION_SPLITS = ("train", "validation")
 
 
-def _calibrated(spark: SparkSession, base_dir: str):
-    prep = prepare_sales(spark, base_dir)
+# The earlier state of the ledger that revisions are counted from.
+REVISION_CUTOFF = "2015-07-01 00:00:00"
+
+
+def _calibrated(spark: SparkSession, base_dir: str, recorded_before: str | None = None):
+    prep = prepare_sales(spark, base_dir, recorded_before)
     if "appraisal_calibration" not in prep.extras:
         scored = with_appraisal_values(prep, spark).withColumn("segment", F.col("zipcode"))
         cal = conformal.calibrate(scored, F.col("split").isin(*CALIBRATION_SPLITS), segment_col="segment")
@@ -31,8 +35,8 @@ def _calibrated(spark: SparkSession, base_dir: str):
     return prep, prep.extras["appraisal_calibration"]
 
 
-def _ledger_table(spark, base_dir) -> DataFrame:
-    prep, (cal, intervals) = _calibrated(spark, base_dir)
+def _ledger_table(spark, base_dir, recorded_before: str | None = None) -> DataFrame:
+    prep, (cal, intervals) = _calibrated(spark, base_dir, recorded_before)
     if "appraisal_ledger" not in prep.extras:
         enriched = ledger.enrich_anomalies(intervals, cal.g)
         prep.extras["appraisal_ledger"] = materialize(
@@ -101,6 +105,14 @@ def pricing_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     return _ledger_table(spark, base_dir).select(*ledger.PRICING_LEDGER_COLUMNS)
 
 
+def ledger_revisions(spark: SparkSession, base_dir: str, cutoff: str = REVISION_CUTOFF) -> DataFrame:
+    """What deliveries since ``cutoff`` changed: sales added, withdrawn or flagged otherwise.
+
+    Both ledgers are written tables, each cleaned, split and calibrated on its own lines.
+    """
+    return ledger.ledger_revisions(_ledger_table(spark, base_dir, cutoff), _ledger_table(spark, base_dir))
+
+
 def top_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     return diagnostics.top_anomalies(_ledger_table(spark, base_dir))
 

@@ -6,7 +6,6 @@ stored table folder; every job reads the written ordered feature table.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,20 +35,34 @@ class PreparedSales:
 _PREPARED: dict = {}
 
 
-def _stamp(base_dir: str) -> tuple:
-    out = []
-    for name in ("house_sales", "market_anchors"):
-        p = table_path(base_dir, name)
-        out.append(os.path.getmtime(p) if os.path.exists(p) else None)
-    return tuple(out)
+SOURCES = ("house_sales", "market_anchors", "appraisals", "model_candidates")
 
 
-def prepare_sales(spark: SparkSession, base_dir: str, reuse: bool = True) -> PreparedSales:
-    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir) if "://" not in base_dir else base_dir)
-    stamp = _stamp(base_dir) if "://" not in base_dir else None
-    if reuse and key in _PREPARED and _PREPARED[key][0] == stamp:
+def _stamp(spark: SparkSession, base_dir: str) -> tuple:
+    """Name, length and time of every file the jobs read, on any file system."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    files = []
+    for name in SOURCES:
+        path = hadoop.Path(table_path(base_dir, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            files += [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(path)]
+    return tuple(sorted(files))
+
+
+def prepare_sales(spark: SparkSession, base_dir: str, recorded_before: str | None = None) -> PreparedSales:
+    """Clean, featured and split sales, of all lines or of those recorded before a moment.
+
+    They are kept for the session and prepared anew once a stored table changes.
+    """
+    key = (spark.sparkContext.applicationId, base_dir, recorded_before)
+    stamp = _stamp(spark, base_dir)
+    if key in _PREPARED and _PREPARED[key][0] == stamp:
         return _PREPARED[key][1]
-    cleaning = clean_sales(read_raw_sales(spark, base_dir))
+    raw = read_raw_sales(spark, base_dir)
+    if recorded_before is not None:
+        raw = raw.where(F.col("recorded_at") < F.lit(recorded_before).cast("timestamp"))
+    cleaning = clean_sales(raw)
     anchors = collect_anchors(read_table(spark, base_dir, "market_anchors"))
     featured = add_sale_features(cleaning.clean, anchors)
     ordered = add_time_order(featured)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pricelens.operators import audit, cleaning, features, splits
 from pricelens.operators.appraisals import appraisal_fair_values, latest_appraisals
 from pricelens.operators.bands import rank_bands
+from pricelens.operators.comparables import comparable_sales
 from pricelens.operators.history import property_history
 from pricelens.plans.prepare import prepare_sales
 from pricelens.sources import landing
@@ -38,6 +39,11 @@ def property_sale_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return property_history(prepare_sales(spark, base_dir).cleaning.clean, read_table(spark, base_dir, "appraisals"))
 
 
+def nearest_comparables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest earlier sales of like homes beside each sale."""
+    return comparable_sales(prepare_sales(spark, base_dir).cleaning.clean)
+
+
 def duplicate_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.duplicate_count(read_raw_sales(spark, base_dir))
 

@@ -61,8 +61,16 @@ MODEL_CANDIDATES_SCHEMA = T.StructType([
     T.StructField("l1_penalty", T.DoubleType()),
 ])
 
+SALES_EXTRACTS_SCHEMA = T.StructType([
+    T.StructField("extract_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+
 SCHEMAS = {
     "house_sales": RAW_SALES_SCHEMA,
+    "sales_extracts": SALES_EXTRACTS_SCHEMA,
     "landing_files": LANDING_FILES_SCHEMA,
     "appraisals": APPRAISALS_SCHEMA,
     "market_anchors": MARKET_ANCHORS_SCHEMA,
@@ -90,13 +98,3 @@ def read_raw_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_delivered_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw sale lines with the columns and types the table really has, for audits."""
     return spark.read.parquet(table_path(base_dir, "house_sales"))
-
-
-def read_raw_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Raw sale lines from delivered CSV extracts, all columns as text.
-
-    Columns keep the names in the header, whatever their order.  Nothing is
-    inferred and no token is turned into null here, so the audit sees the text
-    exactly as it arrived.
-    """
-    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
