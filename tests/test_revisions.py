@@ -1,6 +1,7 @@
 """Ledger revisions, headline figures and comparables whose recorded place changes."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 import duckdb
 
@@ -44,7 +45,10 @@ def test_property_counts_with_its_latest_place(spark):
     assert got == [(1, 6, 0), (2, 3, 1112)]
 
 
-def test_headline_figures_agree_with_their_ledger(spark, small_dir):
+def test_headline_figures_agree_with_their_ledger(spark, small_dir, monkeypatch):
+    """A fixed segmentation stands in for the search, which has tests of its own."""
+    scores = [{"k": 3, "silhouette": 0.2, "davies_bouldin": 1.5}, {"k": 4, "silhouette": 0.3, "davies_bouldin": 1.25}]
+    monkeypatch.setattr(linear_jobs, "segmentation", lambda *_: SimpleNamespace(k=4, grid=scores))
     rows = linear_jobs.headline_results(spark, small_dir).orderBy("position").collect()
     got = {r["metric"]: r["value"] for r in rows}
     assert [r["position"] for r in rows] == list(range(1, 15))
@@ -57,4 +61,4 @@ def test_headline_figures_agree_with_their_ledger(spark, small_dir):
     assert abs(got["test_rmse"] - (gap ** 2).mean() ** 0.5) < 1e-6 * got["test_rmse"]
     assert abs(got["test_r2"] - (1 - (gap ** 2).sum() / ((test["observed_price"] - test["observed_price"].mean()) ** 2).sum())) < 1e-9
     assert abs(got["interval_coverage"] - test["observed_price"].between(test["lower_bound"], test["upper_bound"]).mean()) < 1e-12
-    assert got["segment_count"] >= 3
+    assert (got["segment_count"], got["silhouette_score"], got["davies_bouldin_index"]) == (4, 0.3, 1.25)
