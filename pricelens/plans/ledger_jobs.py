@@ -8,6 +8,8 @@ operators run on model fair values in the full valuation run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from pricelens.functions.ranking import conformal_k
 from pricelens.operators import conformal, diagnostics, ledger
 from pricelens.operators.bands import prediction_band, rank_bands
 from pricelens.plans.prepare import prepare_sales, with_appraisal_values
-from pricelens.runtime import materialize
+from pricelens.runtime import checkpoint_dir, materialize
+from pricelens.sources.sinks import read_ledger, read_summary, write_summary, write_table
 
 CALIBRATION_SPLITS = ("train", "validation")
 
@@ -88,6 +91,7 @@ def holdout_band_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def calibration_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One record on the intervals' calibration, written as JSON with its band edges nested and read back."""
     _, (cal, intervals) = _calibrated(spark, base_dir)
     test = intervals.where(F.col("split") == "test")
     quality = conformal.interval_quality(test).first()
@@ -96,9 +100,12 @@ def calibration_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     row = ("local_conformal", float(cal.alpha), cal.g, [float(e) for e in cal.edges], cal.min_band, cal.min_segment,
            mean_q, quality["empirical_coverage"], quality["average_interval_width"],
            bands.get("Q5", quality["empirical_coverage"]))
-    return spark.createDataFrame([row], "method string, alpha double, g double, edges array<double>, "
-                                        "min_price_band_samples bigint, min_segment_samples bigint, mean_q_hat double, "
-                                        "empirical_coverage double, average_interval_width double, q5_coverage double")
+    summary = spark.createDataFrame([row], "method string, alpha double, g double, edges array<double>, "
+                                           "min_price_band_samples bigint, min_segment_samples bigint, mean_q_hat double, "
+                                           "empirical_coverage double, average_interval_width double, q5_coverage double")
+    path = f"{checkpoint_dir(spark).rstrip('/')}/pricelens-summaries/calibration-{uuid.uuid4().hex}"
+    write_summary(summary, path)
+    return read_summary(spark, path, summary.schema)
 
 
 def pricing_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -181,17 +188,6 @@ def upper_tail_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ledger_reload(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the pricing ledger as a table, then read it back by its declared schema."""
-    import uuid
-    from pricelens.runtime import checkpoint_dir
-    from pricelens.sources.sinks import read_ledger, write_table
     path = f"{checkpoint_dir(spark).rstrip('/')}/pricelens-ledgers/{uuid.uuid4().hex}"
     write_table(pricing_ledger(spark, base_dir), path)
     return read_ledger(spark, path).select("sale_key", "anomaly_flag", "anomaly_score", "fair_value_hat", "observed_price")
-
-
-def calibration_summary_record(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
-    """Write the calibration summary as a nested JSON record and read it back."""
-    from pricelens.sources.sinks import read_summary, write_summary
-    summary = calibration_summary(spark, base_dir)
-    write_summary(summary, path)
-    return read_summary(spark, path, summary.schema)

@@ -15,19 +15,23 @@ from pricelens.operators.bands import rank_bands
 from pricelens.operators.comparables import comparable_sales
 from pricelens.operators.history import property_history
 from pricelens.plans.prepare import prepare_sales
+from pricelens.runtime import materialize
 from pricelens.sources import landing
 from pricelens.sources.tables import read_delivered_sales, read_raw_sales, read_table
 
 
 def extract_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return landing.extract_file_audit(read_table(spark, base_dir, "landing_files"),
-                                      read_raw_sales(spark, base_dir).select("file_id"))
+    """Digest and line-count audit of every landed file, written as a table; so are the files to look at before intake."""
+    found = materialize(landing.extract_file_audit(read_table(spark, base_dir, "landing_files"),
+                                                   read_raw_sales(spark, base_dir).select("file_id")), "extract_file_audit")
+    materialize(landing.files_not_ok(found), "extract_files_not_ok")
+    return found
 
 
 def raw_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = audit.normalize_headers(read_delivered_sales(spark, base_dir))
     audit.require_columns(raw)
-    return audit.raw_quality_report(raw)
+    return materialize(audit.raw_quality_report(raw), "raw_quality_report")
 
 
 def contract_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,7 +103,7 @@ def clean_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rejected_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return prepare_sales(spark, base_dir).cleaning.rejected
+    return materialize(prepare_sales(spark, base_dir).cleaning.rejected, "rejected_sales")
 
 
 def cleaning_summary(spark: SparkSession, base_dir: str) -> DataFrame:

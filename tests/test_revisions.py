@@ -62,3 +62,14 @@ def test_headline_figures_agree_with_their_ledger(spark, small_dir, monkeypatch)
     assert abs(got["test_r2"] - (1 - (gap ** 2).sum() / ((test["observed_price"] - test["observed_price"].mean()) ** 2).sum())) < 1e-9
     assert abs(got["interval_coverage"] - test["observed_price"].between(test["lower_bound"], test["upper_bound"]).mean()) < 1e-12
     assert (got["segment_count"], got["silhouette_score"], got["davies_bouldin_index"]) == (4, 0.3, 1.25)
+
+
+def test_calibration_summary_survives_its_record(spark, small_dir):
+    """The nested record read back agrees with the calibration's own tables."""
+    got = ledger_jobs.calibration_summary(spark, small_dir).first()
+    edges = ledger_jobs.band_edges(spark, small_dir).first()["edges"]
+    quality = ledger_jobs.interval_quality(spark, small_dir).first()
+    assert (got["method"], got["alpha"], got["edges"]) == ("local_conformal", 0.1, edges)
+    assert got["g"] == ledger_jobs.conformal_quantile(spark, small_dir).first()["g"]
+    assert (got["empirical_coverage"], got["average_interval_width"]) == (
+        quality["empirical_coverage"], quality["average_interval_width"])
