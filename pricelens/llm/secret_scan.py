@@ -23,7 +23,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CONTEXT = re.compile(
     r"""(?:password|passwd|passphrase|pwd|secret|token|api[ _-]?key|credentials?|login|bearer)\b["']?"""
-    r"""(?:\x20+(?:is|was))?\x20*[:=]?\x20*["'`]?([^\s"'`,;<>]{6,200})""", re.IGNORECASE | re.ASCII)
+    r"""(?:\x20+(?:is|was))?\x20*[:=]?\x20*["'`]?([^\s"'`,;<>]{6,})""", re.IGNORECASE | re.ASCII)
 #: One of these is in every match of _ASSIGN and _CONTEXT.
 _CUES = ("passw", "passphrase", "pwd", "secret", "token", "api", "credential", "login", "bearer")
 
@@ -40,6 +40,8 @@ PASSWORD_WORDS = (
     "horse", "correct", "battery", "staple", "family", "friend", "freedom", "monday", "friday", "january", "december")
 _WORD_COST = {word: log10(rank + 2) for rank, word in enumerate(PASSWORD_WORDS)}
 _LONGEST_WORD = max(map(len, PASSWORD_WORDS))
+#: Most characters of a word or date.
+_REACH = max(_LONGEST_WORD, len("2000-01-01"))
 
 _KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 _WALK = {a + b for row in _KEY_ROWS for x in (row, row[::-1]) for a, b in zip(x, x[1:])}
@@ -47,16 +49,20 @@ _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]
                    r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
 
 
-def guess_cost(value: str) -> float:
-    """Powers of ten of guesses for the cheapest segmentation of a value."""
+def guess_cost(value: str, enough: float = float("inf")) -> float:
+    """Powers of ten of guesses for the cheapest segmentation of a value.
+
+    The search ends as soon as no segmentation can stay below ``enough``, and
+    returns the bound reached.  A long random value thus costs no more time than
+    its first few characters.
+    """
     low, n = value.lower(), len(value)
     best = [0.0] + [float("inf")] * n
     walk_from = repeat_from = 0
     dates: dict[int, list[int]] = {}
-    for i in range(n):
-        if m := _DATE.match(low, i):
-            dates.setdefault(m.end(), []).append(i)
     for end in range(1, n + 1):
+        if m := _DATE.match(low, end - 1):
+            dates.setdefault(m.end(), []).append(end - 1)
         options = [best[end - 1] + 1.0]
         for start in range(max(0, end - _LONGEST_WORD), end):
             if (word := low[start:end]) in _WORD_COST:
@@ -71,6 +77,11 @@ def guess_cost(value: str) -> float:
         if end - repeat_from >= 3:
             options.append(best[repeat_from] + 1.0 + log10(end - repeat_from))
         best[end] = min(options)
+        # All that follows builds on one of these.
+        if best[end] >= enough:
+            bound = min(best[walk_from], best[repeat_from], *best[max(0, end - _REACH) : end + 1])
+            if bound >= enough:
+                return bound
     return best[n]
 
 
@@ -86,7 +97,7 @@ def find_secrets(text: str, least_cost: float = 8.0) -> list[tuple[int, int, int
             value = m[1].rstrip(".!?:)")
             start, end = m.start(1), m.start(1) + len(value)
             if (len(value) >= 6 and re.search(r"\d", value) and re.search(r"[^\W\d_]", value)
-                    and not any(a < end and start < b for a, b in taken) and guess_cost(value) >= least_cost):
+                    and not any(a < end and start < b for a, b in taken) and guess_cost(value, least_cost) >= least_cost):
                 found.append((start, 3, end))
     return sorted(found)
 
