@@ -10,7 +10,9 @@ single characters, found by dynamic programming.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 from math import log10
 
 import pyarrow as pa
@@ -86,18 +88,23 @@ def guess_cost(value: str, enough: float = float("inf")) -> float:
 
 
 def find_secrets(text: str, least_cost: float = 8.0) -> list[tuple[int, int, int]]:
-    """(start, kind, end) of every secret in a text, sorted; kinds index KINDS."""
+    """(start, kind, end) of every secret in a text, sorted; kinds index KINDS.
+
+    A value in a credential context is left out if a pattern's span covers all of
+    it.  If the pattern stops short, the whole value is listed beside its span.
+    """
     found = [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     low = text.lower()
     if any(cue in low for cue in _CUES):
         found += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
-        taken = sorted((start, end) for start, _, end in found)
+        base = sorted((start, end) for start, _, end in found)
+        starts, reach = [start for start, _ in base], list(accumulate((end for _, end in base), max, initial=0))
         for m in _CONTEXT.finditer(text):
             value = m[1].rstrip(".!?:)")
             start, end = m.start(1), m.start(1) + len(value)
             if (len(value) >= 6 and re.search(r"\d", value) and re.search(r"[^\W\d_]", value)
-                    and not any(a < end and start < b for a, b in taken) and guess_cost(value, least_cost) >= least_cost):
+                    and reach[bisect_right(starts, start)] < end and guess_cost(value, least_cost) >= least_cost):
                 found.append((start, 3, end))
     return sorted(found)
 
