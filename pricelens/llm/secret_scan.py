@@ -9,6 +9,7 @@ single characters, found by dynamic programming.
 
 from __future__ import annotations
 
+import pkgutil
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -25,14 +26,15 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CONTEXT = re.compile(
     r"""(?:password|passwd|passphrase|pwd|secret|token|api[ _-]?key|credentials?|login|bearer)\b["']?"""
-    r"""(?:\x20+(?:is|was))?\x20*[:=]?\x20*["'`]?([^\s"'`,;<>]{6,})""", re.IGNORECASE | re.ASCII)
+    r"""(?:\x20+(?:is|was)\b)?\x20*[:=]?\x20*["'`]?""", re.IGNORECASE | re.ASCII)
+_VALUE = re.compile(r"""[^\s"'`,;<>]*""", re.ASCII)
 #: One of these is in every match of _ASSIGN and _CONTEXT.
 _CUES = ("passw", "passphrase", "pwd", "secret", "token", "api", "credential", "login", "bearer")
 
 #: Kinds of spans in the order in which equal starts are listed.
 KINDS = ("assign", "access", "hex", "guess")
 
-#: Words people build passwords from, most common first.
+#: Words people like best in passwords, most common first.
 PASSWORD_WORDS = (
     "password", "qwerty", "admin", "welcome", "letmein", "login", "master", "dragon", "monkey", "sunshine", "princess",
     "football", "baseball", "shadow", "superman", "batman", "michael", "jordan", "hunter", "ranger", "summer", "winter",
@@ -40,8 +42,10 @@ PASSWORD_WORDS = (
     "and", "you", "changeme", "default", "example", "access", "server", "system", "computer", "internet", "database",
     "token", "money", "house", "happy", "lucky", "star", "blue", "green", "black", "white", "silver", "golden", "tiger",
     "horse", "correct", "battery", "staple", "family", "friend", "freedom", "monday", "friday", "january", "december")
-_WORD_COST = {word: log10(rank + 2) for rank, word in enumerate(PASSWORD_WORDS)}
-_LONGEST_WORD = max(map(len, PASSWORD_WORDS))
+#: Ordinary words and word stems by frequency: those of the multilingual byte-pair vocabulary.
+_ORDINARY_WORDS = pkgutil.get_data(__package__, "words.txt").decode().split()
+_WORD_COST = {word: log10(rank + 2) for rank, word in enumerate(dict.fromkeys([*PASSWORD_WORDS, *_ORDINARY_WORDS]))}
+_LONGEST_WORD = max(map(len, _WORD_COST))
 #: Most characters of a word or date.
 _REACH = max(_LONGEST_WORD, len("2000-01-01"))
 
@@ -100,12 +104,16 @@ def find_secrets(text: str, least_cost: float = 8.0) -> list[tuple[int, int, int
         found += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
         base = sorted((start, end) for start, _, end in found)
         starts, reach = [start for start, _ in base], list(accumulate((end for _, end in base), max, initial=0))
+        run_end = 0
         for m in _CONTEXT.finditer(text):
-            value = m[1].rstrip(".!?:)")
-            start, end = m.start(1), m.start(1) + len(value)
-            if (len(value) >= 6 and re.search(r"\d", value) and re.search(r"[^\W\d_]", value)
-                    and reach[bisect_right(starts, start)] < end and guess_cost(value, least_cost) >= least_cost):
+            start = m.end()
+            if start >= run_end:  # else this value is the rest of the one before
+                run_end = _VALUE.match(text, start).end()
+                end, listed = start + len(text[start:run_end].rstrip(".!?:)")), False
+            if (not listed and end - start >= 6 and reach[bisect_right(starts, start)] < end
+                    and guess_cost(text[start:end], least_cost) >= least_cost):
                 found.append((start, 3, end))
+                listed = True
     return sorted(found)
 
 
