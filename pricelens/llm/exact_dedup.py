@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.llm.row_keys import with_keys
+
 #: Groups that the copies of one text are spread over; one bit of a long each.
 SALTS = 64
 
@@ -66,9 +68,13 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text no smaller id holds, all columns kept."""
-    kept = group_copies(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("_kept_id"))
-    return docs.join(kept, docs[id_col] == kept["_kept_id"], "left_semi")
+    """The rows of ``docs`` whose text no smaller id holds, all columns kept.
+
+    Rows without an id come after the others, and one of each text stays.
+    """
+    keyed, key = with_keys(docs, id_col)
+    kept = group_copies(keyed, key, text_col).where("kept").select(F.col(key).alias("_kept_id"))
+    return keyed.join(kept, keyed[key] == kept["_kept_id"], "left_semi").select(*docs.columns)
 
 
 def exact_copies(spark: SparkSession, tables: str) -> DataFrame:

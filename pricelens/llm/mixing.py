@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricelens.llm.row_keys import with_keys
+
 WORD = r"[^\x20\x09-\x0D]+"
 #: Ranges of the random key per source, as leading bits.
 RANGE_BITS = 12
@@ -87,11 +89,13 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     The document at a source's cut is kept whole, so a source exceeds its
     target by less than one document.  Documents without words are not used.
+    Those without an id are drawn by their position in the table.
     """
-    taken = mix_sources(docs, **options).where("taken > 0").select(
-        F.col(options.get("id_col", "doc_id")).alias("_id"), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("_uses"))
-    used = docs.join(taken, docs[options.get("id_col", "doc_id")] == taken["_id"])
-    return used.withColumn("_use", F.explode(F.sequence(F.lit(1), F.col("_uses")))).select(*[docs[c] for c in docs.columns])
+    keyed, key = with_keys(docs, options.get("id_col", "doc_id"))
+    taken = mix_sources(keyed, **options | {"id_col": key}).where("taken > 0").select(
+        F.col(key).alias("_id"), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("_uses"))
+    used = keyed.join(taken, keyed[key] == taken["_id"])
+    return used.withColumn("_use", F.explode(F.sequence(F.lit(1), F.col("_uses")))).select(*[keyed[c] for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.llm.row_keys import with_keys
 from pricelens.llm.text_arrays import Texts, repeated, slices
 
 #: Rules by bit: the document fails where the condition holds.
@@ -114,9 +115,10 @@ def ablation(ledger: DataFrame, policy: str = "v1") -> DataFrame:
 
 
 def keep_good(docs: DataFrame, policy: str = "v1", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that pass a policy, all columns kept."""
-    good = quality_ledger(docs, id_col, text_col).where(~fails(policy)).select(F.col(id_col).alias("_good_id"))
-    return docs.join(good, docs[id_col] == good["_good_id"], "left_semi")
+    """The documents that pass a policy, with or without an id, all columns kept."""
+    keyed, key = with_keys(docs, id_col)
+    good = quality_ledger(keyed, key, text_col).where(~fails(policy)).select(F.col(key).alias("_good_id"))
+    return keyed.join(good, keyed[key] == good["_good_id"], "left_semi").select(*docs.columns)
 
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:

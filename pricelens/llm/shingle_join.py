@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.components import components
+from pricelens.llm.row_keys import with_keys
 from pricelens.llm.text_arrays import Texts, in_row, mix, slices
 from pricelens.runtime import materialize
 
@@ -236,10 +237,14 @@ def near_copies(docs: DataFrame, width: int = 5, share: int = 80, id_col: str =
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, share: int = 80, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """One document of each group of near copies, that with the smallest id; all columns kept."""
-    kept = near_copies(docs, width, share, id_col, text_col).where(f"{id_col} = component_id").select(
-        F.col(id_col).alias("_kept_id"))
-    return docs.join(kept, docs[id_col] == kept["_kept_id"], "left_semi")
+    """One document of each group of near copies, that with the smallest id; all columns kept.
+
+    Rows without an id come after the others.
+    """
+    keyed, key = with_keys(docs, id_col)
+    kept = near_copies(keyed, width, share, key, text_col).where(F.col(key) == F.col("component_id")).select(
+        F.col(key).alias("_kept_id"))
+    return keyed.join(kept, keyed[key] == kept["_kept_id"], "left_semi").select(*docs.columns)
 
 
 def linked_documents(spark: SparkSession, tables: str) -> DataFrame:

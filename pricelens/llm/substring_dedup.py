@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.llm.row_keys import with_keys
 from pricelens.llm.text_arrays import SLICE_BYTES, Texts, in_row, repeated, runs, slices
 
 WINDOW_WORDS = 20
@@ -84,7 +85,7 @@ def _without(texts: Texts, removed: np.ndarray) -> pa.Array:
 
 def with_first_holders(texts: DataFrame, windows_of: Callable[[Texts], Windows],
                        slice_bytes: int = SLICE_BYTES) -> DataFrame:
-    """Adds what tells repeated windows apart to ``_id, _text``.
+    """Adds what tells repeated windows apart to ``_id, _text`` and further columns.
 
     ``_alone`` lists the anchors that only this document holds, ``_first`` the
     windows around other anchors that no document with a smaller id holds.
@@ -100,7 +101,7 @@ def with_first_holders(texts: DataFrame, windows_of: Callable[[Texts], Windows],
         for batch in batches:
             for at, to, part in slices(batch.column(1), slice_bytes):
                 windows = windows_of(part)
-                shared = ~windows.among(windows.anchor, batch.column(2).slice(at, to - at))
+                shared = ~windows.among(windows.anchor, batch.column("_alone").slice(at, to - at))
                 yield _distinct(batch.column(0).slice(at, to - at), windows.row[shared], windows.hash[shared])
 
     pair = "_id bigint, _value bigint"
@@ -126,8 +127,10 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW_WORDS, id_col: str = "do
     up in the same one.  All windows are judged on the input.  The words that
     stay are joined by one space.  Null and empty texts have no words; rows that
     share an id are not compared with each other; further columns are ignored.
+    Rows without an id come after the others, each as a document of its own.
     """
-    texts = docs.select(F.col(id_col).cast("bigint").alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
+    keyed, key = with_keys(docs.select(F.col(id_col).cast("bigint").alias("_given"), F.col(text_col).alias("_text")), "_given")
+    texts = keyed.select(F.col(key).alias("_id"), F.coalesce("_text", F.lit("")).alias("_text"), "_given")
 
     def windows_of(part: Texts) -> Windows:
         return Windows(part.word_hash(), part.row, width, min(SEED_WORDS, width))
@@ -136,11 +139,11 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW_WORDS, id_col: str = "do
         for batch in batches:
             for at, to, part in slices(batch.column(1)):
                 windows = windows_of(part)
-                again = windows.starts_earlier(*(batch.column(i).slice(at, to - at) for i in (2, 3)))
+                again = windows.starts_earlier(*(batch.column(c).slice(at, to - at) for c in ("_alone", "_first")))
                 again |= repeated(windows.row, windows.hash)[1]
                 removed = covered(windows.first[again], width, len(part.start))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, to - at), pa.array(part.n_words),
+                    [batch.column("_given").slice(at, to - at), pa.array(part.n_words),
                      pa.array(np.bincount(part.row[removed], minlength=part.rows)), _without(part, removed)],
                     names=[id_col, "n_words", "n_removed", "text"])
 

@@ -2,8 +2,9 @@
 
 import random
 import re
+from collections import Counter
 
-from pricelens.llm import byte_dedup, shingle_join, substring_dedup
+from pricelens.llm import byte_dedup, exact_dedup, mixing, quality_rules, shingle_join, substring_dedup
 
 
 def test_removed_passages(small_docs):
@@ -22,6 +23,23 @@ def test_removed_passages(small_docs):
     assert substring_dedup.remove_repeats(small_docs.where("false")).collect() == []
 
 
+def test_rows_without_an_id(spark):
+    words = [" ".join(f"{name}{i}" for i in range(30)) for name in ("alpha", "beta", "gamma")]
+    # Made-up rows: one text with and without an id, one twice without, one once.
+    docs = spark.createDataFrame([(1, words[0], "a"), (None, words[0], "a"), (None, words[1], "a"), (None, words[1], "a"),
+                                  (None, words[2], "a"), (2, "too short", "a")], "doc_id bigint, text string, source string")
+    got = Counter((r["doc_id"], r["n_removed"], r["text"]) for r in substring_dedup.remove_repeats(docs).collect())
+    assert got == Counter([(1, 0, words[0]), (None, 30, ""), (None, 0, words[1]), (None, 30, ""), (None, 0, words[2]),
+                           (2, 0, "too short")])
+    good = quality_rules.keep_good(docs)
+    assert good.count() == 5 and good.columns == docs.columns
+    for keep in (exact_dedup.drop_copies, shingle_join.keep_one_of_each):
+        left = keep(good)
+        assert Counter((r[0], r[1]) for r in left.collect()) == Counter([(1, words[0]), (None, words[1]), (None, words[2])])
+    used = mixing.mixed_documents(left, weights=(1,), budget=2.0)
+    assert Counter((r[0], r[1]) for r in used.collect()) == Counter([(1, words[0]), (None, words[1]), (None, words[2])] * 2)
+
+
 def _shingles(text, width):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
