@@ -25,6 +25,8 @@ from pricelens.operators.metrics import regression_metrics, upper_tail_metrics
 from pricelens.operators.preprocessing import Design, fit_design
 
 MAX_CANDIDATES = 1000
+# The deepest trees MLlib grows; forests are limited by leaf size alone.
+MAX_TREE_DEPTH = 30
 # Rows per partition of a model's fitting set.  Tree learners run a few
 # jobs per tree level, so a small fitting set gains nothing from many
 # partitions; independent fits then run side by side instead.
@@ -83,7 +85,7 @@ def boosted_estimator(c: dict, seed: int = SEED, features_col: str = "features",
     return GBTRegressor(**kw)
 
 
-def forest_estimator(n_trees: int = 300, min_leaf: int = 2, max_depth: int = 10, seed: int = SEED,
+def forest_estimator(n_trees: int = 300, min_leaf: int = 2, max_depth: int = MAX_TREE_DEPTH, seed: int = SEED,
                      features_col: str = "features", label_col: str = "_y"):
     return RandomForestRegressor(featuresCol=features_col, labelCol=label_col, predictionCol="_pred", numTrees=n_trees,
                                  minInstancesPerNode=min_leaf, maxDepth=max_depth, featureSubsetStrategy="all",
@@ -147,7 +149,7 @@ def fit_valuation(train: DataFrame, feature_columns: list[str], family: str, par
         est = boosted_estimator(params, seed, design.output_col, "_y", weight)
     elif family == "forest":
         est = forest_estimator(int(params.get("n_trees", 300)), int(params.get("min_leaf", 2)),
-                               int(params.get("max_depth", 10)), seed, design.output_col, "_y")
+                               int(params.get("max_depth", MAX_TREE_DEPTH)), seed, design.output_col, "_y")
     elif family == "linear":
         est = linear_estimator(design.output_col, "_y", weight)
     else:

@@ -21,10 +21,6 @@ from pricelens.plans.prepare import PreparedSales, prepare_sales
 from pricelens.runtime import checkpoint_dir, materialize
 from pricelens.sources.tables import read_table
 
-# Tree models one-hot only the most frequent training categories of each
-# text feature; the rest set no indicator.  Location is still carried in
-# full by lat, long and the distances.
-TREE_MAX_CATEGORIES = 64
 FIT_PARALLELISM = 8
 
 
@@ -32,16 +28,12 @@ def model_features(prep: PreparedSales) -> list[str]:
     return FE.predictive_features(include_enhanced=True)
 
 
-def _max_categories(family: str):
-    return None if family == "linear" else TREE_MAX_CATEGORIES
-
-
 def _candidates(spark, base_dir):
     return V.read_candidates(read_table(spark, base_dir, "model_candidates"))
 
 
 def _fit(train: DataFrame, feats, family, params):
-    return V.fit_valuation(train, feats, family, params, max_categories=_max_categories(family))
+    return V.fit_valuation(train, feats, family, params)
 
 
 def _search(spark: SparkSession, base_dir: str) -> dict:
@@ -99,8 +91,7 @@ def _fair_values(spark: SparkSession, base_dir: str) -> dict:
         return prep.extras["fair"]
     s = _search(spark, base_dir)
     winner, feats = s["winner"], s["features"]
-    out, fits = V.out_of_fold_values(prep.table, prep.sizes, feats, "boosted", winner, FIT_PARALLELISM,
-                                     max_categories=TREE_MAX_CATEGORIES)
+    out, fits = V.out_of_fold_values(prep.table, prep.sizes, feats, "boosted", winner, FIT_PARALLELISM)
     out = materialize(out, "fair_values")
     result = {"values": out, "final": fits[-1], "winner": winner, "features": feats}
     prep.extras["fair"] = result
@@ -231,7 +222,7 @@ def design_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     parts = []
     for i in range(sizes["s"]):
         start = sizes["warmup"] + i * sizes["t"]
-        d = PP.fit_design(table.where(F.col("seq") < start), feats, max_categories=TREE_MAX_CATEGORIES)
+        d = PP.fit_design(table.where(F.col("seq") < start), feats)
         rows = table.where((F.col("seq") >= start) & (F.col("seq") < start + sizes["t"]))
         parts.append(d.transform(rows).select("sale_key", F.lit(i).alias("fold"), F.lit(start).cast("bigint").alias("train_rows"),
                                               F.size(F.lit(d.feature_names)).alias("n_features"), "features"))
