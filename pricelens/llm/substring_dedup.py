@@ -1,13 +1,13 @@
 """Remove passages that an earlier document, or the same one, already holds.
 
-A passage counts as repeated from 20 words on.  The search seeds and extends:
+A passage counts as repeated from 20 words on.  Anchors narrow the search down:
 
 1. Every window of 20 words is anchored at the smallest hash among its short
    word sequences.  Equal windows have equal anchors, and neighbours mostly
    share one, so there are far fewer anchors than windows.
 2. An anchor that only one document holds cannot start a match between
-   documents.  The windows around all others are extended to their full 20
-   words and compared; the smallest document that holds a window keeps it.
+   documents.  The windows around all others are compared by their full 20
+   words; the smallest document that holds a window keeps it.
 3. Repeated windows that overlap join up to maximal repeats, which are removed.
 
 Both comparisons are grouped aggregates that combine in each task before the
