@@ -44,10 +44,11 @@ class Csr:
         """From single entries; equal places are added up."""
         width = int(columns.max(initial=0)) + 1
         key = rows * width + columns
-        order = np.argsort(key, kind="stable")
-        key = key[order]
+        if np.any(key[1:] < key[:-1]):
+            order = np.argsort(key, kind="stable")
+            key, values = key[order], None if values is None else values[order]
         first = np.flatnonzero(np.diff(key, prepend=-1))
-        given = np.ones(len(key), np.int64) if values is None else values[order]
+        given = np.ones(len(key), np.int64) if values is None else values
         total = np.add.reduceat(given, first) if len(first) else given
         return cls(np.searchsorted(key[first] // width, np.arange(n_rows + 1)), key[first] % width, total)
 
@@ -93,11 +94,20 @@ def _groups(len_a: np.ndarray, len_b: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return group_a, np.searchsorted(first[new], np.arange(len(len_b)), "right") - 1
 
 
-def _written(ids_a: list[int], ids_b: list[int], group_a: np.ndarray, group_b: np.ndarray, groups: range) -> str:
-    at, bt = (np.searchsorted(g, np.arange(groups.start, groups.stop + 1)).tolist() for g in (group_a, group_b))
-    a, b = list(map(str, ids_a)), list(map(str, ids_b))
-    return ";".join([f"{a[i]}|{b[k]}" if j - i == 1 == m - k else ",".join(a[i:j]) + "|" + ",".join(b[k:m])
-                     for i, j, k, m in zip(at, at[1:], bt, bt[1:])])
+@cache
+def _numerals(ending: str, bits: int) -> np.ndarray:
+    return np.array([f"{i}{ending}" for i in range(1 << bits)], object)
+
+
+def _written(ids_a: np.ndarray, ids_b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray) -> list[str]:
+    """The ids in the order of their groups, A before B, each with the sign that follows it."""
+    out = np.empty(len(ids_a) + len(ids_b), object)
+    for ids, own, other, side, sign in ((ids_a, group_a, group_b, "left", "|"), (ids_b, group_b, group_a, "right", ";")):
+        at = np.arange(len(ids)) + np.searchsorted(other, own, side)
+        last = np.diff(own, append=-1) != 0
+        bits = int(ids.max()).bit_length()
+        out[at[last]], out[at[~last]] = _numerals(sign, bits)[ids[last]], _numerals(",", bits)[ids[~last]]
+    return out.tolist()
 
 
 def _aligned(coded: list[tuple[int, list[int], list[int]]], size_a: np.ndarray, size_b: np.ndarray):
@@ -108,13 +118,12 @@ def _aligned(coded: list[tuple[int, list[int], list[int]]], size_a: np.ndarray,
     text_a = np.repeat(np.arange(len(coded)), count_a)
     n_groups = int(group_a[-1]) + 1
     links = np.bincount(group_a, minlength=n_groups) * np.bincount(group_b, minlength=n_groups)
-    a_end, b_end = np.cumsum(count_a), np.cumsum(count_b)
-    for i, (row, a, b) in enumerate(coded):
-        ga, gb = group_a[a_end[i] - len(a) : a_end[i]], group_b[b_end[i] - len(b) : b_end[i]]
-        groups = range(int(ga[0]), int(ga[-1]) + 1)
-        text = _written(a, b, ga, gb, groups)
-        yield {"row": row, "n_a": len(a), "n_b": len(b), "n_groups": len(groups),
-               "n_links": int(links[groups.start : groups.stop].sum()), "groups": text}
+    written, upto, group = _written(ids_a, ids_b, group_a, group_b), 0, 0
+    for (row, a, b), last in zip(coded, group_a[np.cumsum(count_a) - 1].tolist()):
+        text = "".join(written[upto : upto + len(a) + len(b)])[:-1]
+        yield {"row": row, "n_a": len(a), "n_b": len(b), "n_groups": last + 1 - group,
+               "n_links": int(links[group : last + 1].sum()), "groups": text}
+        upto, group = upto + len(a) + len(b), last + 1
     # Rows of the left matrix: each text's distinct A ids.
     width = len(size_a)
     text_ids, line = np.unique(text_a * width + ids_a, return_inverse=True)
