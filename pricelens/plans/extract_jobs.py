@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelens.runtime import materialize, spread
 from pricelens.sources import extracts
@@ -21,9 +22,11 @@ def extract_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
 def extract_intake(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sale lines of every complete file.
 
-    Files lacking columns are reported by ``extract_manifest``; records with
-    too many fields are written to a table of their own.
+    Files lacking columns, and records with too many fields, are each written
+    to a table of their own.
     """
     files = _files(spark, base_dir)
+    materialize(files.where(F.size("absent_columns") > 0).select("extract_id", "file_name", "absent_columns"),
+                "extracts_lacking_columns")
     materialize(extracts.set_aside_lines(files), "extract_lines_set_aside")
     return extracts.extract_lines(files)

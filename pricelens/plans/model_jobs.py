@@ -187,7 +187,7 @@ def _train_design(spark, base_dir):
 def impute_median(spark: SparkSession, base_dir: str) -> DataFrame:
     prep = prepare_sales(spark, base_dir)
     from pricelens.config import NUMERIC_SALE_COLUMNS
-    med = PP.fit_medians(prep.split_rows("train"), NUMERIC_SALE_COLUMNS)
+    med = PP.fit_medians(prep.split_rows("train"), [c for c in NUMERIC_SALE_COLUMNS if c != "price"])
     return spark.createDataFrame([(c, v) for c, v in med.items()], "column_name string, median double")
 
 
@@ -214,17 +214,22 @@ def one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def design_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feature vectors of every train and validation sale, with preprocessing
-    refitted on each expanding fold's training rows (and on all of them for test)."""
+    """Feature vectors of every sale that has earlier sales to fit on: each expanding
+    fold's, with preprocessing refitted on the rows before it, and the test period's
+    (``fold`` null), fitted on all train and validation sales.  Warm-up sales have none."""
     prep = prepare_sales(spark, base_dir)
     feats = model_features(prep)
     sizes, table = prep.sizes, prep.table
     parts = []
-    for i in range(sizes["s"]):
-        start = sizes["warmup"] + i * sizes["t"]
+    starts = [sizes["warmup"] + i * sizes["t"] for i in range(sizes["s"] + 1)]
+    for i, start in enumerate(starts):
+        fold = i if i < sizes["s"] else None
         d = PP.fit_design(table.where(F.col("seq") < start), feats)
-        rows = table.where((F.col("seq") >= start) & (F.col("seq") < start + sizes["t"]))
-        parts.append(d.transform(rows).select("sale_key", F.lit(i).alias("fold"), F.lit(start).cast("bigint").alias("train_rows"),
+        rows = table.where(F.col("seq") >= start)
+        if fold is not None:
+            rows = rows.where(F.col("seq") < start + sizes["t"])
+        parts.append(d.transform(rows).select("sale_key", F.lit(fold).cast("int").alias("fold"),
+                                              F.lit(start).cast("bigint").alias("train_rows"),
                                               F.size(F.lit(d.feature_names)).alias("n_features"), "features"))
     return reduce(DataFrame.unionByName, parts)
 

@@ -35,7 +35,11 @@ def raw_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def contract_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audit.contract_check(read_delivered_sales(spark, base_dir))
+    """The delivered columns against the contract, written as a table; an absent column then stops the job."""
+    raw = read_delivered_sales(spark, base_dir)
+    report = materialize(audit.contract_check(raw), "contract_check")
+    audit.require_columns(raw)
+    return report
 
 
 def property_sale_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,7 +103,10 @@ def iqr_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return prepare_sales(spark, base_dir).cleaning.clean
+    """The clean sales; they and the invalid sales, with their reasons, are written as tables."""
+    cleaning = prepare_sales(spark, base_dir).cleaning
+    materialize(cleaning.rejected, "rejected_sales")
+    return materialize(cleaning.clean, "clean_sales")
 
 
 def rejected_sales(spark: SparkSession, base_dir: str) -> DataFrame:

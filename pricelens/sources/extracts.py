@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 
 import pandas as pd
@@ -26,15 +27,23 @@ MISSING_VALUES = [
     "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 BYTE_ORDER_MARK = "\ufeff"
+_LONE_RETURN = re.compile(r"\r(?!\n)")
 
 
 def csv_records(body: str | None) -> list[list[str]] | None:
-    """The records of a CSV text, header first; blank lines are left out."""
+    """The records of a CSV text, header first; blank lines are left out.
+
+    Records end in LF or CRLF.  A carriage return alone belongs to its value.
+    """
     if body is None:
         return None
     csv.field_size_limit(sys.maxsize)
-    text = io.StringIO(body.removeprefix(BYTE_ORDER_MARK), newline="")
-    return [record for record in csv.reader(text) if record]
+    text, stand_in = body.removeprefix(BYTE_ORDER_MARK), None
+    if _LONE_RETURN.search(text):
+        stand_in = next(c for c in map(chr, range(0xE000, 0x110000)) if c not in text)
+        text = _LONE_RETURN.sub(stand_in, text)
+    records = [record for record in csv.reader(io.StringIO(text, newline="")) if record]
+    return [[value.replace(stand_in, "\r") for value in record] for record in records] if stand_in else records
 
 
 @F.pandas_udf(T.ArrayType(T.ArrayType(T.StringType())))

@@ -81,3 +81,9 @@ def test_files_are_read_whole(spark, tmp_path):
     (tmp_path / "a.csv").write_text(HEADER + "\n1,2\n")
     row = extracts.read_extract_files(spark, str(tmp_path)).first()
     assert (row["file_name"], row["body"]) == ("a.csv", HEADER + "\n1,2\n")
+
+
+def test_lone_carriage_return_stays_in_its_value():
+    """Records end in LF or CRLF only; the text is made up for the test."""
+    assert extracts.csv_records('a,b\r\nx\ry,"p\r\nq\rr"\n\r\nlast,\r') == [
+        ["a", "b"], ["x\ry", "p\r\nq\rr"], ["last", "\r"]]
