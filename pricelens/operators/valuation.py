@@ -1,8 +1,7 @@
 """Valuation models fitted on earlier sales, and their out-of-fold fair values.
 
-Preprocessing is refitted on each fitting set.  Models are MLlib
-estimators: least squares, random forest and gradient-boosted trees, with
-the candidate's target strategy (raw or log1p) and tail weights.  The model
+Preprocessing is refitted on each fitting set.  Models are least squares,
+random forests and MLlib's gradient-boosted trees, these with the candidate's target strategy (raw or log1p) and tail weights.  The model
 search ranks candidates on the validation period; out-of-fold values come
 from one fit per expanding time fold, and the test period is one more fold
 trained on all train and validation sales, so no model ever sees a sale
@@ -15,18 +14,17 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.config import RANK_Q5_MAE_WEIGHT, RANK_Q5_SIGNED_WEIGHT, SEED
 from pricelens.functions.ranking import exact_quantile_row
+from pricelens.operators.forest import Forest, fit_forest
 from pricelens.operators.metrics import regression_metrics, upper_tail_metrics
 from pricelens.operators.preprocessing import Design, fit_design
 
 MAX_CANDIDATES = 1000
-# The deepest trees MLlib grows; forests are limited by leaf size alone.
-MAX_TREE_DEPTH = 30
 # Rows per partition of a model's fitting set.  Tree learners run a few
 # jobs per tree level, so a small fitting set gains nothing from many
 # partitions; independent fits then run side by side instead.
@@ -85,13 +83,6 @@ def boosted_estimator(c: dict, seed: int = SEED, features_col: str = "features",
     return GBTRegressor(**kw)
 
 
-def forest_estimator(n_trees: int = 300, min_leaf: int = 2, max_depth: int = MAX_TREE_DEPTH, seed: int = SEED,
-                     features_col: str = "features", label_col: str = "_y"):
-    return RandomForestRegressor(featuresCol=features_col, labelCol=label_col, predictionCol="_pred", numTrees=n_trees,
-                                 minInstancesPerNode=min_leaf, maxDepth=max_depth, featureSubsetStrategy="all",
-                                 subsamplingRate=1.0, bootstrap=True, seed=seed, maxBins=32, cacheNodeIds=True)
-
-
 def linear_estimator(features_col: str = "features", label_col: str = "_y", weight_col: str | None = None):
     # Full one-hot blocks are collinear with the intercept, so the normal
     # equations are singular; quasi-Newton run to convergence reaches a
@@ -119,6 +110,8 @@ class FittedValuation:
             scored = parts.withColumn("_pred", self.model.prediction(self.design))
             scored = scored.drop(*[c for c in scored.columns if c.startswith(("_n_", "_c_", "_i_"))])
             return scored.withColumn(out_col, to_price_scale(F.col("_pred"), self.strategy)).drop("_pred")
+        if isinstance(self.model, Forest):
+            return df.join(self.model.predict(df, "sale_key", out_col), "sale_key")
         scored = self.model.transform(self.design.transform(df))
         return scored.withColumn(out_col, to_price_scale(F.col("_pred"), self.strategy)).drop("_pred", self.design.output_col)
 
@@ -130,6 +123,12 @@ def fit_valuation(train: DataFrame, feature_columns: list[str], family: str, par
     strategy = params.get("target_strategy", "raw")
     design = fit_design(train, feature_columns, scale_numeric=(family == "linear"), max_categories=max_categories)
     weight = None
+    if family == "forest":
+        if strategy != "raw" or (params.get("high_price_weight") or 1.0) > 1.0:
+            raise ValueError("a forest is fitted on plain, unweighted prices")
+        model = fit_forest(train, design, price_col, n_trees=int(params.get("n_trees", 300)),
+                           min_leaf=int(params.get("min_leaf", 2)), seed=seed)
+        return FittedValuation(family=family, design=design, model=model, strategy=strategy, params=params)
     fitting = design.transform(train).withColumn("_y", to_model_scale(F.col(price_col), strategy))
     hpw = params.get("high_price_weight")
     if hpw is not None and hpw > 1.0:
@@ -147,9 +146,6 @@ def fit_valuation(train: DataFrame, feature_columns: list[str], family: str, par
     fitting = fitting.repartition(max(1, math.ceil(n_rows / ROWS_PER_FIT_PARTITION)))
     if family == "boosted":
         est = boosted_estimator(params, seed, design.output_col, "_y", weight)
-    elif family == "forest":
-        est = forest_estimator(int(params.get("n_trees", 300)), int(params.get("min_leaf", 2)),
-                               int(params.get("max_depth", MAX_TREE_DEPTH)), seed, design.output_col, "_y")
     elif family == "linear":
         est = linear_estimator(design.output_col, "_y", weight)
     else:

@@ -153,12 +153,3 @@ def test_segmentation_store_round_trips(spark, tmp_path):
     live = {r["sale_key"]: (r["cluster_id"], r["segment_label"]) for r in seg.label(train).collect()}
     again = {r["sale_key"]: (r["cluster_id"], r["segment_label"]) for r in back.label(train).collect()}
     assert live == again and len(live) == 240
-
-
-def test_forest_uses_every_category_and_only_the_leaf_limit(spark, small_dir, prepared):
-    from pricelens.plans import model_jobs
-    train = prepared.split_rows("train")
-    fit = model_jobs._fit(train, ["sqft_living", "geo_cell"], "forest", {"n_trees": 1, "min_leaf": 2})
-    cells = {r[0] for r in train.select("geo_cell").distinct().collect() if r[0] is not None}
-    assert len(cells) > 64 and set(fit.design.categories["geo_cell"]) == cells
-    assert fit.model.getMaxDepth() == 30 and max(t.depth for t in fit.model.trees) > 10
