@@ -117,3 +117,21 @@ def ledger_revisions(old: DataFrame, new: DataFrame) -> DataFrame:
     both = version(old, "old").join(version(new, "new"), "sale_key", "full").withColumn("change", change)
     return both.where(F.col("change").isNotNull()).select(
         "sale_key", "change", "old_flag", "new_flag", "old_lower_bound", "new_lower_bound", "old_upper_bound", "new_upper_bound")
+
+
+def explained_ledger(ledger: DataFrame, comparables: DataFrame, history: DataFrame) -> DataFrame:
+    """Each ledger row with sentences on its flag and how far to trust it, and the sales to hold it against.
+
+    ``breach`` is the distance to the bound that the price passes: 0 inside the
+    interval, null without one.  A sale has a handful of comparables, so their
+    median is exact.
+    """
+    price, lower, upper = F.col("observed_price"), F.col("lower_bound"), F.col("upper_bound")
+    breach = F.when(lower.isNotNull() & upper.isNotNull(), F.greatest(price - upper, lower - price, F.lit(0.0)))
+    near = comparables.groupBy("sale_key").agg(F.count(F.lit(1)).alias("n_comparables"),
+                                               F.median("comparable_price").alias("median_comparable_price"))
+    notes = ledger.withColumns({"breach": breach, "why_flagged": why_flagged("observed_price"), "confidence_note": confidence_note()})
+    return (notes.join(near, "sale_key", "left").join(history.select("sale_key", "previous_price"), "sale_key", "left")
+            .withColumn("n_comparables", F.coalesce("n_comparables", F.lit(0)).cast("bigint"))
+            .select("sale_key", "anomaly_flag", "slice_risk_level", "observed_price", "lower_bound", "upper_bound", "breach",
+                    "why_flagged", "confidence_note", "n_comparables", "median_comparable_price", "previous_price"))
