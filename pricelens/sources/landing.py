@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pandas as pd
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.parsing import trim_all
+from pricelens.runtime import materialize, shuffle_partitions
+
+READ_BYTES = 8 << 20
 
 
 def digest_status(declared: str = "declared_sha256", observed: str = "observed_sha256"):
@@ -47,6 +54,47 @@ def file_manifest(spark, path_glob: str) -> DataFrame:
         F.sha2("content", 256).alias("checksum_sha256"))
 
 
+def file_digests(files: DataFrame) -> DataFrame:
+    """``files`` with the size and SHA-256 (lower-case hex) of what lies at ``path``; both null if there is no file.
+
+    A task reads a file piece by piece, so a file may be of any size.  ``path`` must be
+    absolute or a URI that every worker can read.
+    """
+    def read(path: str) -> tuple:
+        system, inner = FileSystem.from_uri(path)
+        if system.get_file_info(inner).type != FileType.File:
+            return None, None
+        digest, size = hashlib.sha256(), 0
+        with system.open_input_stream(inner) as stream:
+            while piece := stream.read(READ_BYTES):
+                digest.update(piece)
+                size += len(piece)
+        return size, digest.hexdigest()
+
+    @F.pandas_udf("size bigint, sha256 string")
+    def found(paths: pd.Series) -> pd.DataFrame:
+        read_files = pd.DataFrame([read(p) for p in paths], columns=["size", "sha256"])
+        return read_files.astype({"size": "Int64"})
+
+    spread = files.repartition(shuffle_partitions(files.sparkSession), "path")
+    return spread.withColumn("_file", found("path")).select(*files.columns, "_file.size", "_file.sha256")
+
+
+def landing_manifest(files: DataFrame) -> DataFrame:
+    """Write down the present size and digest of each file (``extract_id``, ``path``) for later audits."""
+    return materialize(file_digests(files.select("extract_id", "path")).withColumnsRenamed(
+        {"size": "expected_size", "sha256": "expected_sha256"}), "landing_manifest")
+
+
+def landing_folder_audit(manifest: DataFrame) -> DataFrame:
+    """Which files of a manifest are intact, changed or gone, by reading them again.  Nothing is altered."""
+    now = file_digests(manifest).withColumnsRenamed({"size": "observed_size", "sha256": "observed_sha256"})
+    status = (F.when(F.col("observed_sha256").isNull(), "missing")
+              .when(F.col("observed_sha256") == F.col("expected_sha256"), "match").otherwise("changed"))
+    return materialize(now.withColumn("status", status).select(
+        "extract_id", "expected_size", "expected_sha256", "observed_size", "observed_sha256", "status"), "landing_audit")
+
+
 def checksum_audit(manifest: DataFrame, expected: DataFrame) -> DataFrame:
     """Expected (filename, checksum_sha256) against the manifest:
     missing, unchecked, match or mismatch per expected file.  Nothing is deleted."""
