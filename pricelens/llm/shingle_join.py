@@ -8,22 +8,17 @@ narrowed down in steps, each spread over the cluster:
 2. Classes meet in blocks.  Every class has ``BANDS`` signatures of a few
    minimum hashes each; sets that reach the share agree in at least one, but for
    a chance below ``MISS``.
-3. In a block, each class is first compared with one pivot, and if that fails
-   with a few of those the pivot settled.  This joins up dense families of any
-   size without comparing all pairs.
-4. The classes still open are searched for among all others of the block by
-   T-occurrence: a link needs at least T common shingles, so the
-   short inverted lists are heap-merged and only candidates that can still reach
-   T are looked up in the long ones (DivideSkip).
-
-Large blocks are dealt into tiles of bounded size, queries against members.
+3. In a block, every class searches all others by T-occurrence: a link needs at
+   least T common shingles, so the short inverted lists are merged and only
+   members that can still reach T are looked up in the long ones (DivideSkip).
+
+Large blocks are dealt into tiles of bounded size, each pair of parts meeting in
+one.  A tile returns how many links each class has and one class it is joined
+with, so a dense family costs a row per member and tile, not one per link.
 """
 
 from __future__ import annotations
 
-import heapq
-from bisect import bisect_left
-from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from math import ceil, log2
 
@@ -38,8 +33,8 @@ from pricelens.llm.text_arrays import Texts, in_row, mix, slices
 from pricelens.runtime import materialize
 
 BANDS, MISS = 100, 1e-12
-#: Classes per side of a tile, and settled members each query is tried on before the search.
-TILE, PROBES = 1_000, 30
+#: Classes and shingles per side of a tile, and the length from which an inverted list is long.
+TILE, TILE_SHINGLES, LONG_LIST = 1_000, 2_000_000, 64
 
 
 def band_rows(share: int) -> int:
@@ -79,6 +74,14 @@ def _signatures(value: np.ndarray, start: np.ndarray, rows: int) -> np.ndarray:
     return out
 
 
+def _class_keys(value: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """One key for each set of ``size`` values, 0 for an empty one; sets lie one after the other."""
+    key, full = np.zeros(len(size), np.int64), np.flatnonzero(size)
+    if len(full):
+        key[full] = np.add.reduceat(mix(value), (np.cumsum(size) - size)[full]).view(np.int64)
+    return key
+
+
 def classes_of(docs: DataFrame, width: int, share: int) -> DataFrame:
     """``_id, n, class, signatures`` of every document; no words: n = 0 and null class."""
     rows = band_rows(share)
@@ -90,9 +93,8 @@ def classes_of(docs: DataFrame, width: int, share: int) -> DataFrame:
                 size = np.bincount(row, minlength=texts.rows)
                 full = np.flatnonzero(size)
                 start = np.concatenate([[0], np.cumsum(size[full])[:-1]]).astype(np.int64) if len(full) else full
-                key, bands = np.zeros(texts.rows, np.int64), np.zeros((texts.rows, BANDS), np.int64)
+                key, bands = _class_keys(value, size), np.zeros((texts.rows, BANDS), np.int64)
                 if len(full):
-                    key[full] = np.add.reduceat(mix(value), start).view(np.int64)
                     bands[full] = _signatures(value, start, rows).view(np.int64)
                 listed = pa.ListArray.from_arrays(pa.array(np.arange(texts.rows + 1) * BANDS, pa.int32()), pa.array(bands.ravel()))
                 yield pa.RecordBatch.from_arrays(
@@ -102,77 +104,66 @@ def classes_of(docs: DataFrame, width: int, share: int) -> DataFrame:
     return docs.mapInArrow(signed, "_id bigint, n bigint, class bigint, signatures array<bigint>")
 
 
-def t_occurrence(query: Iterable[int], lists: dict[int, list[int]], least: int) -> dict[int, int]:
-    """Members that hold at least ``least`` of a query's values, with their count.
+def t_occurrence(query: Iterable[int], lists: dict[int, np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Members that hold at least ``least`` of a query's values, and how many they hold.
 
-    ``lists`` has the sorted members of each value.  DivideSkip: the longest
-    lists are set aside, as many as keep the search cheap but fewer than
-    ``least``; a member must then occur in ``least`` minus that many of the rest.
+    ``lists`` has the sorted members of each value.  DivideSkip: long lists are
+    set aside, but fewer than ``least``; a member must then occur in ``least``
+    minus that many of the rest.
     """
     found = sorted((lists[v] for v in query if v in lists), key=len)
-    if len(found) < least:
-        return {}
-    long = min(least - 1, int(least / (0.01 * log2(len(found[-1]) + 1) + 1)))
+    if len(found) < least or not found:
+        return np.empty(0, int), np.empty(0, int)
+    long = min(least - 1, sum(len(members) > LONG_LIST for members in found))
     short, long_lists = found[: len(found) - long], found[len(found) - long :]
-    counts = Counter(heapq.merge(*short))
-    reached = {}
-    for member, count in counts.items():
-        if count < least - long:
-            continue
-        for i, members in enumerate(long_lists):
-            if count + len(long_lists) - i < least:
-                break
-            at = bisect_left(members, member)
-            count += at < len(members) and members[at] == member
-        if count >= least:
-            reached[member] = count
-    return reached
+    # A stable sort merges lists that are sorted already.
+    merged = np.sort(np.concatenate(short), kind="stable")
+    first = np.flatnonzero(np.diff(merged, prepend=-1))
+    member, count = merged[first], np.diff(np.append(first, len(merged)))
+    for i, members in enumerate(long_lists):
+        able = count + long - i >= least
+        member, count = member[able], count[able]
+        at = np.minimum(np.searchsorted(members, member), len(members) - 1)
+        count += members[at] == member
+    able = count >= least
+    return member[able], count[able]
 
 
 def _search(share: int):
-    """Links that join the unsettled classes of one tile to its other members.
-
-    A class that links with any settled member needs no further search: links
-    between it and other unsettled classes are found from their side.
-    """
-
-    def linked(a: int, b: int, both: int) -> bool:
-        return 100 * both >= share * (a + b - both)
+    """Per class of a tile: its links with the other part, counted in documents, and a class it is joined with."""
 
     def search(tile: pa.Table) -> pa.Table:
-        keys, asks, settled = (tile[c].to_pylist() for c in ("class", "asks", "linked"))
-        sets = [frozenset(values) for values in tile["shingles"].to_pylist()]
-        pivots = [i for i in range(len(keys)) if settled[i] and not asks[i]][:PROBES]
-        links, open_asks = [], []
-        for q in (i for i, ask in enumerate(asks) if ask):
-            near = next((p for p in pivots if linked(len(sets[q]), len(sets[p]), len(sets[q] & sets[p]))), None)
-            if near is None:
-                open_asks.append(q)
-            else:
-                links.append((keys[q], keys[near]))
-        wanted = frozenset().union(*(sets[q] for q in open_asks))
-        lists = defaultdict(list)
-        for i, values in enumerate(sets):
-            if not asks[i]:
-                for v in wanted & values:
-                    lists[v].append(i)
-        group = {key: key for key in keys}
-
-        def root(key: int) -> int:
-            while group[key] != key:
-                group[key] = key = group[group[key]]
-            return key
-
-        main = next((keys[i] for i in range(len(keys)) if settled[i]), None)
-        for i, key in enumerate(keys):
-            if settled[i]:
-                group[key] = main
-        for q in open_asks:
-            for i, both in t_occurrence(sets[q], lists, ceil(share * len(sets[q]) / 100)).items():
-                if linked(len(sets[q]), len(sets[i]), both) and root(keys[q]) != root(keys[i]):
-                    links.append((keys[q], keys[i]))
-                    group[root(keys[q])] = root(keys[i])
-        return pa.table({"u": pa.array([a for a, _ in links], pa.int64()), "v": pa.array([b for _, b in links], pa.int64())})
+        key, one = np.unique(tile["class"].to_numpy(), return_index=True)
+        tile = tile.take(pa.array(one))
+        part, copies = tile["part"].to_numpy(), tile["copies"].to_numpy()
+        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+        sets = [values.values.to_numpy() for values in tile["shingles"]]
+        size = np.array([len(values) for values in sets])
+
+        value, holder = np.concatenate(sets), np.repeat(np.arange(len(key)), size)
+        order = np.argsort(value, kind="stable")
+        value, holder = value[order], holder[order]
+        start = np.flatnonzero(np.append(True, value[1:] != value[:-1]))
+        shared = np.diff(np.append(start, len(value))) > 1
+        keep = np.repeat(shared, np.diff(np.append(start, len(value)))) & (part[holder] == low)
+        value, holder = value[keep], holder[keep]
+        start = np.flatnonzero(np.diff(value, prepend=value[:1] - 1))
+        lists = dict(zip(value[start].tolist(), np.split(holder, start[1:])))
+
+        links, joined = np.zeros(len(key), np.int64), np.arange(len(key))
+        for q in np.flatnonzero(part == high):
+            near, both = t_occurrence(sets[q].tolist(), lists, -(-share * int(size[q]) // 100))
+            near = near[(100 * both >= share * (size[q] + size[near] - both)) & (near != q)]
+            if not len(near):
+                continue
+            links[q] += copies[near].sum()
+            if low != high:
+                links[near] += copies[q]
+            groups = np.unique(joined[np.append(near, q)])
+            if len(groups) > 1:
+                joined[np.isin(joined, groups)] = groups[0]
+        hit = links > 0
+        return pa.table({"u": key[hit], "v": key[joined[hit]], "links": links[hit]})
 
     return search
 
@@ -181,58 +172,55 @@ def near_copies(docs: DataFrame, width: int = 5, share: int = 80, id_col: str =
                 text_col: str = "text") -> DataFrame:
     """Group documents whose shingle sets overlap by ``share`` percent of their union.
 
-    Returns ``<id_col>, n_shingles, component_id``: the smallest id that can be
-    reached over links.  Words are lower-cased (A-Z).  A text with fewer words
+    Returns ``<id_col>, n_shingles, component_id, n_links``: the smallest id that
+    can be reached over links, and the number of other documents linked with this
+    one, copies included.  Words are lower-cased (A-Z).  A text with fewer words
     than a shingle is one shingle; null and empty texts have none and link with
     nothing.  Repeated rows are each returned.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     signed = materialize(classes_of(texts, width, share), "shingle-classes")
-    classes = signed.where("n > 0").groupBy("class").agg(F.min("_id").alias("_id"), F.max("n").alias("n"))
+    classes = signed.where("n > 0").groupBy("class").agg(
+        F.min("_id").alias("_id"), F.max("n").alias("n"), F.count(F.lit(1)).alias("copies"))
 
     bands = signed.where("n > 0").select("class", F.explode("signatures").alias("band"))
     met = bands.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
     blocks = components(bands.join(met, "band").select(F.col("class").alias("u"), F.col("least").alias("v")))
     blocks = blocks.unionByName(blocks.select(F.col("component").alias("node"), "component").distinct())
 
-    chosen = blocks.join(classes, blocks["node"] == classes["class"]).select("_id", "class", F.col("component").alias("block"))
+    chosen = materialize(blocks.join(classes, blocks["node"] == classes["class"]).select(
+        "_id", "class", "copies", "n", F.col("component").alias("block")), "shingle-blocks")
+    tiles = F.ceil(F.greatest(F.count(F.lit(1)) / TILE, F.sum("n") / TILE_SHINGLES)).cast("int")
+    chosen = chosen.join(chosen.groupBy("block").agg(tiles.alias("tiles")), "block").select(
+        "_id", "class", "copies", "block", "tiles", F.pmod(F.xxhash64("class"), F.col("tiles")).cast("int").alias("part"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, to, part in slices(batch.column(2)):
+            for at, to, part in slices(batch.column(batch.num_columns - 1)):
                 row, value = shingle_sets(part, width)
-                bounds = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=part.rows))])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, to - at), batch.column(1).slice(at, to - at),
-                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(value.view(np.int64)))],
-                    names=["class", "block", "shingles"])
-
-    members = materialize(texts.join(chosen, "_id").select("class", "block", "_text").mapInArrow(
-        sets, "class bigint, block bigint, shingles array<bigint>").dropDuplicates(["class"]), "shingle-sets")
-    pivots = members.where("class = block").select("block", F.col("shingles").alias("pivot"))
-    both = F.size(F.array_intersect("shingles", "pivot"))
-    settled = materialize(members.join(pivots, "block").select("class", "block", (
-        100 * both >= share * (F.size("shingles") + F.size("pivot") - both)).alias("linked")), "pivot-links")
-
-    tiles = F.ceil(F.col("size") / TILE).cast("int")
-    open_blocks = settled.groupBy("block").agg(F.count(F.lit(1)).alias("size"), F.count_if(~F.col("linked")).alias("open")).where(
-        "open > 0").select("block", tiles.alias("tiles"), F.ceil(F.col("open") / TILE).cast("int").alias("ask_tiles"))
-    dealt = members.join(settled, ["class", "block"]).join(open_blocks, "block")
-    own = lambda n: F.pmod(F.xxhash64("class"), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    tile = dealt.select("class", "linked", "shingles", F.lit(False).alias("asks"), "block", own("tiles").alias("tile"),
-                        every("ask_tiles").alias("ask_tile")).unionByName(
-        dealt.where(~F.col("linked")).select("class", "linked", "shingles", F.lit(True).alias("asks"), "block", every("tiles").alias("tile"),
-                      own("ask_tiles").alias("ask_tile")))
-    links = tile.groupBy("block", "tile", "ask_tile").applyInArrow(_search(share), "u bigint, v bigint")
-    links = links.unionByName(settled.where("linked").select(F.col("class").alias("u"), F.col("block").alias("v")))
-
-    groups = classes.join(components(links), F.col("class") == F.col("node"), "left").select(
-        "class", "_id", F.coalesce("component", "class").alias("component"))
+                size = np.bincount(row, minlength=part.rows)
+                listed = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)), pa.int32()), pa.array(value.view(np.int64)))
+                held = pa.RecordBatch.from_arrays([*(c.slice(at, to - at) for c in batch.columns[:-1]), listed],
+                                                  names=[*batch.schema.names[:-1], "shingles"])
+                # An id can be repeated with another text, which belongs to another class.
+                yield held.filter(pa.array(held["class"].to_numpy() == _class_keys(value, size)))
+
+    members = texts.join(chosen, "_id").select("class", "copies", "block", "tiles", "part", "_text").mapInArrow(
+        sets, "class bigint, copies bigint, block bigint, tiles int, part int, shingles array<bigint>")
+    tile = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
+        "class", "copies", "block", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "shingles")
+    links = materialize(tile.groupBy("block", "low", "high").applyInArrow(_search(share), "u bigint, v bigint, links bigint"),
+                        "shingle-links")
+
+    groups = classes.join(components(links.select("u", "v")), F.col("class") == F.col("node"), "left").select(
+        "class", "_id", "copies", F.coalesce("component", "class").alias("component"))
     least = groups.groupBy("component").agg(F.min("_id").alias("component_id"))
-    found = groups.join(least, "component").select("class", "component_id")
+    counts = links.groupBy(F.col("u").alias("class")).agg(F.sum("links").alias("links"))
+    found = groups.join(least, "component").join(counts, "class", "left").select(
+        "class", "component_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     return signed.select("_id", "n", "class").join(found, "class", "left").select(
-        F.col("_id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "_id").alias("component_id"))
+        F.col("_id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "_id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, share: int = 80, id_col: str = "doc_id",

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from pricelens.llm import byte_dedup, exact_dedup, mixing, quality_rules, shingle_join, substring_dedup
 
 
@@ -46,15 +48,18 @@ def _shingles(text, width):
 
 
 def _components(docs, width, share):
-    group = {i: i for i, _ in docs}
+    group, links = {i: i for i, _ in docs}, Counter()
     sets = [(i, _shingles(t, width)) for i, t in docs]
     for a, (i, x) in enumerate(sets):
         for j, y in sets[:a]:
             both = len(x & y)
-            if both and 100 * both >= share * (len(x) + len(y) - both) and group[i] != group[j]:
+            if both and 100 * both >= share * (len(x) + len(y) - both):
+                links.update((i, j))
                 low, high = sorted((group[i], group[j]))
+                if low == high:
+                    continue
                 group = {k: low if g == high else g for k, g in group.items()}
-    return {i: (len(s), group[i]) for i, s in sets}
+    return {i: (len(s), group[i], links[i]) for i, s in sets}
 
 
 def _edited(seed, n, edits):
@@ -70,6 +75,7 @@ def _edited(seed, n, edits):
 
 def test_near_copies(spark, small_docs, monkeypatch):
     monkeypatch.setattr(shingle_join, "TILE", 7)
+    monkeypatch.setattr(shingle_join, "LONG_LIST", 3)
     docs = [(r["doc_id"], r["text"]) for r in small_docs.collect()]
     docs += [(5_000_000 + 100 * s + k, t) for s in range(6) for k, t in enumerate(_edited(s, 20 + 60 * s, 3 + 2 * s))]
     df = spark.createDataFrame(docs, "doc_id bigint, text string")
@@ -78,14 +84,26 @@ def test_near_copies(spark, small_docs, monkeypatch):
     assert shingle_join.near_copies(df.where("false")).collect() == []
 
 
-def test_t_occurrence_counts_all():
+def test_near_copies_of_a_repeated_id(spark):
+    # Made-up rows: id 1 has two texts, each with a near copy of its own.
+    words = [[f"{name}{i}" for i in range(100)] for name in ("alpha", "beta")]
+    docs = spark.createDataFrame([(i, " ".join(w[cut:])) for i, w, cut in ((1, words[0], 0), (1, words[1], 0), (2, words[0], 1),
+                                                                           (3, words[1], 1))], "doc_id bigint, text string")
+    got = sorted(tuple(r) for r in shingle_join.near_copies(docs, 4, 85).collect())
+    assert got == [(1, 97, 1, 1), (1, 97, 1, 1), (2, 96, 1, 1), (3, 96, 1, 1)]
+
+
+def test_t_occurrence_counts_all(monkeypatch):
     rng = random.Random(5)
     sets = [sorted(rng.sample(range(40), rng.randrange(5, 30))) for _ in range(60)]
-    lists = {v: [i for i, s in enumerate(sets) if v in s] for v in range(40)}
+    lists = {v: np.array([i for i, s in enumerate(sets) if v in s]) for v in range(40)}
     for query in sets:
         for least in (1, 3, len(query)):
             want = {i: len({*s} & {*query}) for i, s in enumerate(sets)}
-            assert shingle_join.t_occurrence(query, lists, least) == {i: n for i, n in want.items() if n >= least}
+            for long in (2, 20, 64):
+                monkeypatch.setattr(shingle_join, "LONG_LIST", long)
+                got = dict(zip(*(a.tolist() for a in shingle_join.t_occurrence(query, lists, least))))
+                assert got == {i: n for i, n in want.items() if n >= least}
 
 
 def test_removed_bytes(small_docs):
