@@ -34,7 +34,7 @@ from pricelens.runtime import materialize
 
 BANDS, MISS = 100, 1e-12
 #: Classes and shingles per side of a tile, and the length from which an inverted list is long.
-TILE, TILE_SHINGLES, LONG_LIST = 1_000, 2_000_000, 64
+TILE, TILE_SHINGLES, LONG_LIST = 1_000, 500_000, 64
 
 
 def band_rows(share: int) -> int:
@@ -104,29 +104,37 @@ def classes_of(docs: DataFrame, width: int, share: int) -> DataFrame:
     return docs.mapInArrow(signed, "_id bigint, n bigint, class bigint, signatures array<bigint>")
 
 
-def t_occurrence(query: Iterable[int], lists: dict[int, np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray]:
+def long_lists(lists: dict[int, np.ndarray], members: int) -> dict[int, np.ndarray]:
+    """The lists of over ``LONG_LIST`` members as one flag per member, so that a look-up needs no search."""
+    flags = {v: np.zeros(members, np.uint8) for v, held in lists.items() if len(held) > LONG_LIST}
+    for v, flag in flags.items():
+        flag[lists[v]] = 1
+    return flags
+
+
+def t_occurrence(query: Iterable[int], lists: dict[int, np.ndarray], flags: dict[int, np.ndarray],
+                 least: int) -> tuple[np.ndarray, np.ndarray]:
     """Members that hold at least ``least`` of a query's values, and how many they hold.
 
-    ``lists`` has the sorted members of each value.  DivideSkip: long lists are
-    set aside, but fewer than ``least``; a member must then occur in ``least``
-    minus that many of the rest.
+    ``lists`` has the sorted members of each value, ``flags`` the long ones again.
+    DivideSkip: long lists are set aside, but fewer than ``least``; a member must
+    then occur in ``least`` minus that many of the rest.
     """
-    found = sorted((lists[v] for v in query if v in lists), key=len)
+    found = sorted((v for v in query if v in lists), key=lambda v: len(lists[v]))
     if len(found) < least or not found:
         return np.empty(0, int), np.empty(0, int)
-    long = min(least - 1, sum(len(members) > LONG_LIST for members in found))
-    short, long_lists = found[: len(found) - long], found[len(found) - long :]
+    long = min(least - 1, sum(v in flags for v in found))
     # A stable sort merges lists that are sorted already.
-    merged = np.sort(np.concatenate(short), kind="stable")
+    merged = np.sort(np.concatenate([lists[v] for v in found[: len(found) - long]]), kind="stable")
     first = np.flatnonzero(np.diff(merged, prepend=-1))
     member, count = merged[first], np.diff(np.append(first, len(merged)))
-    for i, members in enumerate(long_lists):
-        able = count + long - i >= least
+    able = count + long >= least
+    member, count = member[able], count[able]
+    if long and len(member):
+        count = count + np.sum([flags[v] for v in found[-long:]], axis=0, dtype=np.int32)[member]
+        able = count >= least
         member, count = member[able], count[able]
-        at = np.minimum(np.searchsorted(members, member), len(members) - 1)
-        count += members[at] == member
-    able = count >= least
-    return member[able], count[able]
+    return member, count
 
 
 def _search(share: int):
@@ -149,10 +157,11 @@ def _search(share: int):
         value, holder = value[keep], holder[keep]
         start = np.flatnonzero(np.diff(value, prepend=value[:1] - 1))
         lists = dict(zip(value[start].tolist(), np.split(holder, start[1:])))
+        flags = long_lists(lists, len(key))
 
         links, joined = np.zeros(len(key), np.int64), np.arange(len(key))
         for q in np.flatnonzero(part == high):
-            near, both = t_occurrence(sets[q].tolist(), lists, -(-share * int(size[q]) // 100))
+            near, both = t_occurrence(sets[q].tolist(), lists, flags, -(-share * int(size[q]) // 100))
             near = near[(100 * both >= share * (size[q] + size[near] - both)) & (near != q)]
             if not len(near):
                 continue

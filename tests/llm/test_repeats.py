@@ -102,7 +102,8 @@ def test_t_occurrence_counts_all(monkeypatch):
             want = {i: len({*s} & {*query}) for i, s in enumerate(sets)}
             for long in (2, 20, 64):
                 monkeypatch.setattr(shingle_join, "LONG_LIST", long)
-                got = dict(zip(*(a.tolist() for a in shingle_join.t_occurrence(query, lists, least))))
+                flags = shingle_join.long_lists(lists, len(sets))
+                got = dict(zip(*(a.tolist() for a in shingle_join.t_occurrence(query, lists, flags, least))))
                 assert got == {i: n for i, n in want.items() if n >= least}
 
 
