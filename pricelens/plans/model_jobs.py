@@ -115,8 +115,13 @@ def linear_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return fit.predict(prep.split_rows("validation", "test")).select("sale_key", "predicted_price")
 
 
+def forest_fit(spark: SparkSession, base_dir: str) -> tuple[PreparedSales, V.FittedValuation]:
+    """The prepared sales and the forest fitted on the training sales."""
+    return _holdout_fit(spark, base_dir, "forest", {"n_trees": 300, "min_leaf": 2})
+
+
 def forest_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    prep, fit = _holdout_fit(spark, base_dir, "forest", {"n_trees": 300, "min_leaf": 2})
+    prep, fit = forest_fit(spark, base_dir)
     return fit.predict(prep.split_rows("validation", "test")).select("sale_key", "predicted_price")
 
 
