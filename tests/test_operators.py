@@ -233,3 +233,14 @@ def test_quantiles_when_most_values_are_equal(spark):
     assert whole == pytest.approx({p: np.quantile(values, p) for p in probs})
     sizes = [r["count"] for r in count_values(df, ["g"], "v", "counts").groupBy("_part").count().collect()]
     assert len(sizes) == 8 and max(sizes) < 2 * sum(sizes) / 8
+
+
+def test_bands_of_all_rows_move_no_rows(spark):
+    # Made-up prices: many ties, a null, and ties that cross the bands' borders.
+    df = spark.createDataFrame([(None if i == 50 else float(i % 3), 1000 - i) for i in range(101)], "price double, seq long")
+    banded = rank_bands(df, "price", ["seq"])
+    assert "Exchange" not in banded._jdf.queryExecution().executedPlan().toString()
+    got = {(r["price"], r["seq"]): r["price_band"] for r in banded.collect()}
+    ranked = sorted(k for k in got if k[0] is not None)
+    assert [got[k] for k in ranked] == [f"Q{max(1, math.ceil(r * 3 / 99))}" for r in range(100)]
+    assert [b for k, b in got.items() if k[0] is None] == [None]
