@@ -2,7 +2,7 @@
 
 Senders order and spell the columns as they like, so a file's fields are
 placed by its own header.  Each file's text is one row: Python's CSV reader
-cuts it into records in Arrow batches, and everything after that is column
+cuts it into records, a few files at a time, and everything after that is column
 expressions.  A single file must fit in one task.
 """
 
@@ -13,7 +13,6 @@ import io
 import re
 import sys
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,9 +45,8 @@ def csv_records(body: str | None) -> list[list[str]] | None:
     return [[value.replace(stand_in, "\r") for value in record] for record in records] if stand_in else records
 
 
-@F.pandas_udf(T.ArrayType(T.ArrayType(T.StringType())))
-def _records(bodies: pd.Series) -> pd.Series:
-    return bodies.map(csv_records)
+# Pickled rows reach a worker a hundred at a time; an Arrow batch would hold the records of ten thousand files at once.
+_records = F.udf(csv_records, T.ArrayType(T.ArrayType(T.StringType())), useArrow=False)
 
 
 def read_extract_files(spark: SparkSession, path: str) -> DataFrame:

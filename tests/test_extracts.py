@@ -11,6 +11,7 @@ from helpers import data_root
 from pricelens.config import SALE_COLUMNS
 from pricelens.plans import extract_jobs
 from pricelens.sources import extracts
+from pyspark.sql import functions as F
 
 HEADER = ",".join(SALE_COLUMNS)
 VALUES = [f"v{i}" for i in range(len(SALE_COLUMNS))]
@@ -87,3 +88,11 @@ def test_lone_carriage_return_stays_in_its_value():
     """Records end in LF or CRLF only; the text is made up for the test."""
     assert extracts.csv_records('a,b\r\nx\ry,"p\r\nq\rr"\n\r\nlast,\r') == [
         ["a", "b"], ["x\ry", "p\r\nq\rr"], ["last", "\r"]]
+
+
+def test_few_files_are_in_memory_at_once(spark):
+    # Made-up files.  Arrow batches would hold the records of thousands of them.
+    files = spark.range(3).select(F.col("id").alias("extract_id"), F.concat(F.lit("id,price\n1,"), "id").alias("body"))
+    cut = extracts.split_extracts(files)
+    assert "ArrowEvalPython" not in cut._jdf.queryExecution().executedPlan().toString()
+    assert {r["records"][0][1] for r in cut.collect()} == {"0", "1", "2"}
