@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelens.config import CATEGORICAL_FEATURES, SEGMENT_FEATURES
+from pricelens.operators.preprocessing import fit_scaling
 from pricelens.plans import model_jobs, sales_jobs
 from pricelens.plans.prepare import prepare_sales
 
@@ -47,3 +48,9 @@ def test_contract_check_stops_without_a_column(spark, small_dir, tmp_path):
     with pytest.raises(ValueError, match="grade"):
         sales_jobs.contract_check(spark, str(tmp_path))
     assert sales_jobs.contract_check(spark, small_dir).where("present").count() == 21
+
+
+def test_a_column_with_one_value_has_no_deviation(spark):
+    """Summed over tasks, the deviation of these equal values comes out as about 1e-13."""
+    rows = spark.range(0, 10_007, 1, 7).select((F.lit(2014.3) + F.col("id") * 0).alias("year"))
+    assert fit_scaling(rows, ["year"], {"year": 2014.3}) == {"year": (2014.3, 0.0, 1.0)}
