@@ -12,6 +12,7 @@ from pricelens.operators.metrics import regression_metrics
 from pricelens.sources.tables import read_delivered_sales
 from pricelens.config import VIEW_LABELS, CONDITION_LABELS, WATERFRONT_LABELS
 from pricelens.functions.parsing import decode_label, extract_grade, parse_decimal, parse_integer, parse_sale_date
+from pricelens.functions import ranking
 from pricelens.functions.ranking import conformal_rank, count_values, equal_count_band, exact_quantiles, order_index, order_statistics
 from pricelens.operators import cleaning, conformal, explain, ledger
 from pricelens.operators.bands import prediction_band, rank_bands
@@ -244,3 +245,15 @@ def test_bands_of_all_rows_move_no_rows(spark):
     ranked = sorted(k for k in got if k[0] is not None)
     assert [got[k] for k in ranked] == [f"Q{max(1, math.ceil(r * 3 / 99))}" for r in range(100)]
     assert [b for k, b in got.items() if k[0] is None] == [None]
+
+
+def test_quantiles_order_only_values_near_the_position(spark, monkeypatch):
+    """Values made up for the test span many magnitudes; all but a few are ruled out by counting."""
+    rng = np.random.default_rng(11)
+    values = np.concatenate([np.exp(rng.normal(10, 2, 9_000)), -np.exp(rng.normal(0, 3, 900)), [0.0, -0.0, 5e-324, np.inf, -np.inf]])
+    df = spark.createDataFrame([(float(v),) for v in values], "v double")
+    ordered, count = [], ranking.count_values
+    monkeypatch.setattr(ranking, "count_values", lambda rows, *rest: ordered.append(rows.count()) or count(rows, *rest))
+    got = {r["p"]: r["quantile"] for r in exact_quantiles(df, "v", [0.02, 0.5, 0.9]).collect()}
+    assert got == pytest.approx({p: np.quantile(values, p) for p in (0.02, 0.5, 0.9)}, rel=1e-12)
+    assert len(ordered) == 1 and ordered[0] < len(values) / 10
