@@ -24,7 +24,7 @@ from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.components import components
@@ -35,6 +35,8 @@ from pricelens.runtime import materialize
 BANDS, MISS = 100, 1e-12
 #: Classes and shingles per side of a tile, and the length from which an inverted list is long.
 TILE, TILE_SHINGLES, LONG_LIST = 1_000, 500_000, 64
+#: Bits that tell which texts are compared: 4 MB in all, for any number of documents.
+ID_BITS = 1 << 25
 
 
 def band_rows(share: int) -> int:
@@ -177,6 +179,19 @@ def _search(share: int):
     return search
 
 
+def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``_id`` is in ``ids``, and few others.
+
+    The ids go to every task as bits, so that texts nobody asks for are left out before a join moves them.
+    """
+    place = F.pmod(F.xxhash64("_id"), F.lit(ID_BITS)) + 1
+    bit = F.bitmap_bit_position(place).cast("int")
+    maps = ids.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(F.bitmap_construct_agg(bit.cast("bigint")).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(maps), "_bucket").where(
+        F.getbit(byte, bit % 8) == 1).select(*rows.columns)
+
+
 def near_copies(docs: DataFrame, width: int = 5, share: int = 80, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """Group documents whose shingle sets overlap by ``share`` percent of their union.
@@ -193,12 +208,14 @@ def near_copies(docs: DataFrame, width: int = 5, share: int = 80, id_col: str =
         F.min("_id").alias("_id"), F.max("n").alias("n"), F.count(F.lit(1)).alias("copies"))
 
     bands = signed.where("n > 0").select("class", F.explode("signatures").alias("band"))
-    met = bands.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
-    blocks = components(bands.join(met, "band").select(F.col("class").alias("u"), F.col("least").alias("v")))
+    # A window moves the signatures once; a grouped minimum joined back would move them twice.
+    met = bands.select(F.col("class").alias("u"), F.min("class").over(Window.partitionBy("band")).alias("v")).where("u > v")
+    blocks = components(met)
     blocks = blocks.unionByName(blocks.select(F.col("component").alias("node"), "component").distinct())
 
     chosen = materialize(blocks.join(classes, blocks["node"] == classes["class"]).select(
         "_id", "class", "copies", "n", F.col("component").alias("block")), "shingle-blocks")
+    compared = likely_among(texts, chosen.select("_id"))
     tiles = F.ceil(F.greatest(F.count(F.lit(1)) / TILE, F.sum("n") / TILE_SHINGLES)).cast("int")
     chosen = chosen.join(chosen.groupBy("block").agg(tiles.alias("tiles")), "block").select(
         "_id", "class", "copies", "block", "tiles", F.pmod(F.xxhash64("class"), F.col("tiles")).cast("int").alias("part"))
@@ -214,7 +231,7 @@ def near_copies(docs: DataFrame, width: int = 5, share: int = 80, id_col: str =
                 # An id can be repeated with another text, which belongs to another class.
                 yield held.filter(pa.array(held["class"].to_numpy() == _class_keys(value, size)))
 
-    members = texts.join(chosen, "_id").select("class", "copies", "block", "tiles", "part", "_text").mapInArrow(
+    members = compared.join(chosen, "_id").select("class", "copies", "block", "tiles", "part", "_text").mapInArrow(
         sets, "class bigint, copies bigint, block bigint, tiles int, part int, shingles array<bigint>")
     tile = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
         "class", "copies", "block", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "shingles")

@@ -123,3 +123,10 @@ def test_removed_bytes(small_docs):
     got = {r[0]: (*r[1:4], bytes(r[4])) for r in byte_dedup.remove_repeated_bytes(small_docs).collect()}
     assert got == want
     assert byte_dedup.remove_repeated_bytes(small_docs.where("false")).collect() == []
+
+
+def test_only_texts_that_are_compared_are_moved(spark):
+    rows = spark.range(-20_000, 20_000).selectExpr("id as _id", "string(id) as _text")
+    wanted = rows.where("_id % 40 = 0")
+    kept = {r["_id"] for r in shingle_join.likely_among(rows, wanted.select("_id")).collect()}
+    assert kept >= set(range(-20_000, 20_000, 40)) and len(kept) < 1_100
