@@ -73,3 +73,12 @@ def test_calibration_summary_survives_its_record(spark, small_dir):
     assert got["g"] == ledger_jobs.conformal_quantile(spark, small_dir).first()["g"]
     assert (got["empirical_coverage"], got["average_interval_width"]) == (
         quality["empirical_coverage"], quality["average_interval_width"])
+
+
+def test_ledger_sorts_only_the_columns_it_reads(spark, small_dir):
+    from pricelens.plans import prepare
+    prepared = prepare.prepare_sales(spark, small_dir, "2015-06-01 00:00:00")
+    values = prepare.with_appraisal_values(prepared, spark)
+    assert "ordered" not in prepared.extras
+    whole = prepared.ordered.select("sale_key", "seq", "split")
+    assert whole.exceptAll(values.select("sale_key", "seq", "split")).isEmpty() and values.count() == whole.count()
